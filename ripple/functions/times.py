@@ -36,7 +36,7 @@ def duration_seconds(iso: Column | str) -> Column:
     d = F.coalesce(_col(iso), F.lit(""))
 
     def part(pattern: str) -> Column:
-        return F.coalesce(F.try_cast(F.regexp_extract(d, pattern, 1), "bigint"), F.lit(0))
+        return F.coalesce(F.regexp_extract(d, pattern, 1).try_cast("bigint"), F.lit(0))
 
     days = part(r"^P(?:[^T]*?)(\d+)D")
     hours = part(r"T(?:.*?)(\d+)H")
