@@ -14,7 +14,7 @@ import os
 import zipfile
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripple.functions.text import _col
@@ -67,20 +67,45 @@ def tokens(text: Column | str) -> Column:
 def language_hits(text: Column | str, stop_words: Mapping[str, Sequence[str]]) -> dict[str, Column]:
     """Per language, the number of tokens found in its stop-word list."""
     toks = tokens(text)
+    return {code: F.size(F.filter(toks, _in_list(words))) for code, words in stop_words.items()}
 
-    def in_list(words: Sequence[str]):
-        listed = sorted(set(words))
-        return lambda t: t.isin(listed)
 
-    return {code: F.size(F.filter(toks, in_list(words))) for code, words in stop_words.items()}
+def _in_list(words: Sequence[str]):
+    listed = sorted(set(words))
+    return lambda t: t.isin(listed)
 
 
-def language(text: Column | str, stop_words: Mapping[str, Sequence[str]] | None = None) -> Column:
-    """Language code with the most stop-word hits, ties in list order, else ``unk``."""
-    words = stop_words or default_stop_words()
-    hits = language_hits(text, words)
+def pick_language(hits: Mapping[str, Column]) -> Column:
+    """Code with the most hits, ties in mapping order; ``unk`` when there are none."""
     best = F.greatest(*hits.values()) if len(hits) > 1 else next(iter(hits.values()))
     expr = F.when(best <= 0, F.lit(UNKNOWN_LANGUAGE))
     for code, n in hits.items():
         expr = expr.when(n == best, F.lit(code))
     return expr.otherwise(F.lit(UNKNOWN_LANGUAGE))
+
+
+def language(text: Column | str, stop_words: Mapping[str, Sequence[str]] | None = None) -> Column:
+    """Language code with the most stop-word hits, ties in list order, else ``unk``.
+
+    A single column expression, convenient for small inputs.  It repeats the
+    tokenisation per language; ``with_language`` computes tokens and hits
+    once per row in staged projections and is what the jobs use.
+    """
+    return pick_language(language_hits(text, stop_words or default_stop_words()))
+
+
+def with_language(df: DataFrame, text: str, stop_words: Mapping[str, Sequence[str]] | None = None,
+                  out: str = "language") -> DataFrame:
+    """Add the language label, tokenising each row once.
+
+    Tokens, then per-language hit counts, are separate projections; the
+    optimizer keeps them apart because merging would copy the expensive
+    expressions (lambda functions are not shared by subexpression
+    elimination).
+    """
+    words = stop_words or default_stop_words()
+    staged = df.withColumn("_tok", tokens(text))
+    hits = {code: F.size(F.filter(F.col("_tok"), _in_list(ws))).alias(f"_h_{code}") for code, ws in words.items()}
+    staged = staged.select("*", *hits.values()).drop("_tok")
+    labelled = staged.withColumn(out, pick_language({c: F.col(f"_h_{c}") for c in words}))
+    return labelled.drop(*[f"_h_{c}" for c in words])

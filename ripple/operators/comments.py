@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ripple.functions.language import with_language
 from ripple.functions.sentiment import (
     TextScorer,
-    mean_class,
     sentence_class,
+    sentence_classes,
     sentences,
     sentiment_class,
 )
@@ -22,18 +23,19 @@ def with_scores(df: DataFrame, text: str = "text", scorer: TextScorer | None = N
                 sentiment_col: str = "sentiment", language_col: str | None = None) -> DataFrame:
     """Add the text's sentiment (NULL outside the scored languages).
 
-    The language and the sentence classes are computed once per row in one
-    projection; ``language_col`` also keeps the language label.
+    Tokens, language, sentence classes and their mean are staged as
+    separate projections so each is computed once per row; only rows in a
+    scored language are split into sentences.  ``language_col`` also keeps
+    the language label.
     """
     sc = scorer or TextScorer()
-    lang = sc.language(F.col(text))
-    staged = df.withColumn("_lang", lang)
-    scored = staged.withColumn(
-        sentiment_col,
-        F.when(F.col("_lang").isin(list(sc.scored_languages)), mean_class(F.col(text), sc)))
-    if language_col:
-        return scored.withColumnRenamed("_lang", language_col)
-    return scored.drop("_lang")
+    lang = language_col or "_lang"
+    labelled = with_language(df, text, sc.stop_words, out=lang)
+    classes = F.when(F.col(lang).isin(list(sc.scored_languages)), sentence_classes(F.col(text), sc))
+    staged = labelled.withColumn("_cls", classes)
+    total = F.aggregate(F.col("_cls"), F.lit(0.0), lambda acc, c: acc + c)
+    scored = staged.withColumn(sentiment_col, F.try_divide(total, F.size("_cls").cast("double"))).drop("_cls")
+    return scored if language_col else scored.drop(lang)
 
 
 def scored_only(df: DataFrame, sentiment_col: str = "sentiment") -> DataFrame:
@@ -68,7 +70,7 @@ def comment_view(comments: DataFrame, scorer: TextScorer | None = None) -> DataF
 def comment_language(comments: DataFrame, scorer: TextScorer | None = None) -> DataFrame:
     """``id`` and ``language`` for every comment row."""
     sc = scorer or TextScorer()
-    return comments.select("id", sc.language(F.col("text")).alias("language"))
+    return with_language(comments.select("id", "text"), "text", sc.stop_words).select("id", "language")
 
 
 def sentence_scores(comments: DataFrame, scorer: TextScorer | None = None) -> DataFrame:
@@ -79,8 +81,7 @@ def sentence_scores(comments: DataFrame, scorer: TextScorer | None = None) -> Da
     """
     sc = scorer or TextScorer()
     labelled = _materialize_scores(
-        comments.select("id", "text", sc.language(F.col("text")).alias("language")),
-        ["id", "text", "language"])
+        with_language(comments.select("id", "text"), "text", sc.stop_words), ["id", "text", "language"])
     kept = labelled.filter(F.col("language").isin(list(sc.scored_languages)))
     exploded = kept.select("id", F.posexplode(sentences(F.col("text"))).alias("sentenceNo", "sentence"))
     return exploded.select(
