@@ -19,6 +19,10 @@ def test_upsert_equals_full_compaction(spark, odd, table, entity):
     assert sorted(map(tuple, step.collect())) == sorted(map(tuple, full.collect()))
 
 
+def _key(row):
+    return tuple((v is None, repr(v)) for v in row)
+
+
 def test_publish_then_decode_round_trip(spark, odd):
     published = topics.publish_entities(spark, odd, dataset="beta")
     registry_df = spark.read.parquet(f"{odd}/schema_versions.parquet")
@@ -31,8 +35,8 @@ def test_publish_then_decode_round_trip(spark, odd):
         rows, rejects = msg.decode_topic(landed, registry_df, entity, registry)
         assert rejects.count() == 0
         original = spark.read.parquet(f"{odd}/{table}.parquet").select(*columns(entity))
-        assert sorted(map(tuple, rows.select(*columns(entity)).collect())) == \
-            sorted(map(tuple, original.collect()))
+        assert sorted(map(_key, rows.select(*columns(entity)).collect())) == \
+            sorted(map(_key, original.collect()))
 
 
 def test_extract_dataset_writes_five_tables_and_ledger(spark, sf_small, tmp_path):
