@@ -89,3 +89,28 @@ def video_daily_comments(comments: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("parentID") == F.col("id"), F.col("id"))).alias("threads"),
         F.count_distinct("authorChannelId").alias("commenters"),
     )
+
+
+def video_engagement(videos: DataFrame, comments: DataFrame, likes: DataFrame) -> DataFrame:
+    """Per distinct video id: audience reach and engagement.
+
+    ``viewCount`` is the largest archived view count (a search stub's -1
+    loses to a full record); ``likes`` counts like rows and ``likers`` distinct
+    users; ``comments`` and ``commenters`` count distinct comment ids and
+    authors; ``engagementRate`` is ``(likes + comments) / viewCount`` when
+    views are positive, else NULL.  Likes and comments are pre-aggregated
+    per video before the joins, so a very popular video costs one row per
+    map task.
+    """
+    reach = videos.groupBy(F.col("id").alias("videoId")).agg(F.max("viewCount").alias("viewCount"))
+    liked = likes.groupBy("videoId").agg(F.count(F.lit(1)).alias("likes"),
+                                         F.count_distinct("userId").alias("likers"))
+    talked = comments.groupBy("videoId").agg(F.count_distinct("id").alias("comments"),
+                                             F.count_distinct("authorChannelId").alias("commenters"))
+    joined = reach.join(liked, "videoId", "left").join(talked, "videoId", "left")
+    zero = F.lit(0).cast("bigint")
+    counts = {c: F.coalesce(F.col(c), zero) for c in ("likes", "likers", "comments", "commenters")}
+    rate = F.when(F.col("viewCount") > 0,
+                  (counts["likes"] + counts["comments"]).cast("double") / F.col("viewCount"))
+    return joined.select("videoId", "viewCount", *[v.alias(k) for k, v in counts.items()],
+                         rate.alias("engagementRate"))

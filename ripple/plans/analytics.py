@@ -439,3 +439,22 @@ SELECT id, channelId, title, description, duration, to_json(tags)::VARCHAR AS ta
        defaultLanguage, publishedAt
 FROM videos
 """
+
+
+def video_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Likes, likers, comments, commenters and engagement rate per video."""
+    return video_ops.video_engagement(load(spark, folder, "videos"), load(spark, folder, "comments"),
+                                      load(spark, folder, "likes"))
+
+
+VIDEO_ENGAGEMENT_SQL = """
+WITH r AS (SELECT id AS videoId, max(viewCount) AS viewCount FROM videos GROUP BY id),
+l AS (SELECT videoId, count(*) AS likes, count(DISTINCT userId) AS likers FROM likes GROUP BY videoId),
+c AS (SELECT videoId, count(DISTINCT id) AS comments, count(DISTINCT authorChannelId) AS commenters
+      FROM comments GROUP BY videoId)
+SELECT r.videoId, r.viewCount, coalesce(l.likes, 0)::BIGINT AS likes, coalesce(l.likers, 0)::BIGINT AS likers,
+       coalesce(c.comments, 0)::BIGINT AS comments, coalesce(c.commenters, 0)::BIGINT AS commenters,
+       CASE WHEN r.viewCount > 0
+            THEN (coalesce(l.likes, 0) + coalesce(c.comments, 0))::DOUBLE / r.viewCount END AS engagementRate
+FROM r LEFT JOIN l USING (videoId) LEFT JOIN c USING (videoId)
+"""

@@ -17,7 +17,7 @@ JOBS = [
         "video_daily_comments", "author_activity", "orphan_replies", "top_threads_per_video",
         "channel_engagement", "interaction_edge_weights", "reply_reciprocity", "mutual_subscriptions",
         "like_graph", "subscription_graph", "comment_snapshot", "video_snapshot", "channel_snapshot",
-        "export_csv"]
+        "export_csv", "video_engagement"]
 ] + [
     (crawl, n) for n in [
         "search_videos", "first_search_hits", "video_details", "thread_comments", "first_threads",
