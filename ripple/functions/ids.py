@@ -16,4 +16,4 @@ def author_id(value: Column | str) -> Column:
     Valid ids are non-empty and made of ASCII letters, digits, ``_`` and ``-``.
     """
     v = _col(value)
-    return F.when(v.rlike(r"^[A-Za-z0-9_-]+$"), v).otherwise(F.lit(UNKNOWN_AUTHOR))
+    return F.when(v.rlike(r"^[A-Za-z0-9_-]+\z"), v).otherwise(F.lit(UNKNOWN_AUTHOR))

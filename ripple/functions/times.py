@@ -18,8 +18,7 @@ def epoch_millis(rfc3339: Column | str) -> Column:
 
 def utc_date(millis: Column | str) -> Column:
     """UTC calendar date of an epoch-millisecond time, as a date."""
-    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit("UTC"),
-                                        F.timestamp_millis(_col(millis)).cast("timestamp_ntz")))
+    return F.date_from_unix_date(F.floor(_col(millis) / 86_400_000).cast("int"))
 
 
 def utc_day(millis: Column | str) -> Column:

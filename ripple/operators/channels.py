@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ripple.functions.ids import UNKNOWN_AUTHOR
 from ripple.functions.stats import ratio_or_zero
 from ripple.functions.text import has_country, word_count
+from ripple.session import stored
 
 
 def followee_counts(subscriptions: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def channel_view(channels: DataFrame, subscriptions: DataFrame) -> DataFrame:
     (0 if none) and ``sf_ratio`` is ``subscriberCount / followeeCount`` when it
     follows anyone, else 0.0.
     """
-    counts = followee_counts(subscriptions)
+    counts = stored(followee_counts(subscriptions), "followee-counts")
     joined = channels.join(counts, channels["id"] == counts["subscriberId"], "left")
     followees = F.coalesce(F.col("followeeCount"), F.lit(0)).cast("bigint")
     return joined.select(
@@ -65,3 +67,28 @@ def channel_engagement(channels: DataFrame, subscriptions: DataFrame,
         ratio_or_zero(F.col("subscriberCount"), followees).alias("sfRatio"),
         *[F.coalesce(F.col(c), zero).alias(c) for c in ("comments", "threads", "videos")],
     )
+
+
+def audience_loyalty(videos: DataFrame, comments: DataFrame, likes: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Per channel: distinct users who comment on or like its videos, who subscribe, and who do both.
+
+    Unknown authors are no users.  Users are reduced to one row per video before the join, so a video with very many
+    comments costs no more than its distinct users.
+    """
+    owned = videos.select("channelId", F.col("id").alias("videoId")).distinct()
+    seen = (comments.select("videoId", F.col("authorChannelId").alias("user"), F.lit(1).alias("comment"), F.lit(0).alias("like"))
+            .unionByName(likes.select("videoId", F.col("userId").alias("user"), F.lit(0).alias("comment"), F.lit(1).alias("like")))
+            .filter(F.col("user") != UNKNOWN_AUTHOR)
+            .groupBy("videoId", "user").agg(F.max("comment").alias("comment"), F.max("like").alias("like")))
+    users = seen.join(owned, "videoId").groupBy("channelId", "user").agg(
+        F.max("comment").alias("comment"), F.max("like").alias("like"), F.lit(0).alias("follows"))
+    follows = subscriptions.filter(F.col("subscriberId") != UNKNOWN_AUTHOR).select(
+        "channelId", F.col("subscriberId").alias("user"), F.lit(0).alias("comment"), F.lit(0).alias("like"),
+        F.lit(1).alias("follows"))
+    both = users.unionByName(follows).groupBy("channelId", "user").agg(
+        *(F.max(c).alias(c) for c in ("comment", "like", "follows")))
+    present = F.greatest("comment", "like")
+    counts = both.groupBy("channelId").agg(
+        F.sum("comment").alias("commenters"), F.sum("like").alias("likers"), F.sum(present).alias("audience"),
+        F.sum("follows").alias("subscribers"), F.sum(present * F.col("follows")).alias("loyal"))
+    return videos.select("channelId").distinct().join(counts, "channelId", "left").na.fill(0)

@@ -87,37 +87,46 @@ def extract_entity(pages: DataFrame, entity: str, keys: DataFrame) -> DataFrame:
     raise ValueError(f"unknown entity {entity}")
 
 
-def crawl_tables(pages: DataFrame, ledger: DataFrame | None, dataset: str,
-                 max_videos: int | None = None, max_threads: int | None = None) -> dict[str, DataFrame]:
-    """The five entity tables of a crawl of the landed pages.
-
-    Search hits are capped at ``max_videos`` per query in response order;
-    videos already in the ledger still use up the cap but are skipped.  The
-    threads of the remaining videos give comments, their authors give
-    channels, subscriptions and likes, and the video details give videos.
-    Search stubs are not published.
+def wanted_videos(pages: DataFrame, ledger: DataFrame | None, dataset: str, query: str | None = None,
+                  max_videos: int | None = None) -> DataFrame:
+    """Videos that a crawl has to fetch, in column ``requestKey``.
+
+    These are the hits of one search ``query``, or of all, capped at ``max_videos`` per query in response order.
+    Videos already in the ledger use up the cap but are skipped.
     """
     hits = ingest.search_hits(pages).select("requestKey", "pageNo", "pos", F.col("item.id.videoId").alias("id"))
+    if query is not None:
+        hits = hits.filter(F.col("requestKey") == query)
     if max_videos is not None:
         hits = ingest._ordered(hits, max_videos)
     wanted = hits.select("id").distinct()
     if ledger is not None:
         wanted = wanted.join(seen_ids(ledger, "video", dataset), "id", "left_anti")
-    keys = wanted.select(F.col("id").alias("requestKey"))
-    thread_pages = pages_for_keys(pages, keys, ["commentThreads"]).unionByName(
-        pages.filter(F.col("kind") == "comments"))
-    comments = ingest.thread_comments(thread_pages, max_threads)
-    if ledger is not None:
-        comments = comments.join(seen_ids(ledger, "comment", dataset), "id", "left_anti")
-    channels = ingest.commenter_profiles(pages, comments)
+    return wanted.select(F.col("id").alias("requestKey"))
+
+
+def wanted_comments(pages: DataFrame, videos: DataFrame, ledger: DataFrame | None, dataset: str,
+                    max_threads: int | None = None) -> DataFrame:
+    """Comments of the wanted videos that are not in the ledger yet."""
+    threads = pages_for_keys(pages, videos, ["commentThreads"]).unionByName(pages.filter(F.col("kind") == "comments"))
+    comments = ingest.thread_comments(threads, max_threads)
+    return comments if ledger is None else comments.join(seen_ids(ledger, "comment", dataset), "id", "left_anti")
+
+
+def crawl_tables(pages: DataFrame, videos: DataFrame, comments: DataFrame, ledger: DataFrame | None, dataset: str,
+                 max_subscriptions: int | None = None, max_likes: int | None = None) -> dict[str, DataFrame]:
+    """Details of the wanted videos, and what their new comments' authors are, subscribe to and like.
+
+    Users already in the ledger are skipped with all their edges.
+    """
+    fresh = comments.select("authorChannelId")
     if ledger is not None:
-        channels = channels.join(seen_ids(ledger, "channel", dataset), "id", "left_anti")
-    edges = ingest.commenter_edges(pages, comments)
-    videos = ingest.video_details(pages_for_keys(pages, keys, ["videos"]))
+        known = seen_ids(ledger, "channel", dataset).withColumnRenamed("id", "authorChannelId")
+        fresh = fresh.join(known, "authorChannelId", "left_anti")
+    edges = ingest.commenter_edges(pages, fresh, max_subscriptions, max_likes)
     return {
-        "video": videos,
-        "comment": comments,
-        "channel": channels,
+        "video": ingest.video_details(pages_for_keys(pages, videos, ["videos"])),
+        "channel": ingest.commenter_profiles(pages, fresh),
         "subscription": edges.filter(F.col("kind") == "subscription").select(
             F.col("source").alias("subscriberId"), F.col("target").alias("channelId"), "publishedAt"),
         "like": edges.filter(F.col("kind") == "like").select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ripple.functions.ids import UNKNOWN_AUTHOR
 from ripple.functions.sentiment import TextScorer
 from ripple.operators.comments import with_scores
+from ripple.session import stored
 
 
 def interaction_graph(comments: DataFrame, scorer: TextScorer | None = None,
@@ -72,10 +73,13 @@ def reply_reciprocity(comments: DataFrame) -> DataFrame:
 
 
 def subscription_graph(subscriptions: DataFrame, channels: DataFrame) -> DataFrame:
-    """Distinct subscription edges with multiplicity, first time and profile flags."""
+    """Distinct subscription edges with multiplicity, first time and profile flags.
+
+    The known ids are written first, so that Spark can split the join on a channel with very many edges.
+    """
     edges = subscriptions.groupBy("subscriberId", "channelId").agg(
         F.count(F.lit(1)).alias("edges"), F.min("publishedAt").alias("firstAt"))
-    known = channels.select(F.col("id")).distinct()
+    known = stored(channels.select(F.col("id")).distinct(), "known-channels")
     subs_known = known.select(F.col("id").alias("subscriberId"), F.lit(True).alias("subscriberKnown"))
     chan_known = known.select(F.col("id").alias("channelId"), F.lit(True).alias("channelKnown"))
     out = edges.join(subs_known, "subscriberId", "left").join(chan_known, "channelId", "left")
@@ -107,13 +111,14 @@ def like_graph(likes: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame | None = None, damping: float = 0.85,
-             tol: float = 1e-10, max_iter: int = 200, checkpoint_every: int = 10) -> DataFrame:
+             tol: float = 1e-6, max_iter: int = 1000, checkpoint_every: int = 10) -> DataFrame:
     """Weighted PageRank of a directed graph by power iteration.
 
     ``edges`` has ``src, dst, weight``; ``nodes`` (column ``id``) defaults to
     every endpoint.  Rank flows along edges in proportion to weight; nodes
     without out-edges spread their rank evenly.  Ranks sum to 1.  Iterates
-    until the total absolute change is below ``tol``.
+    until no rank changes by more than ``tol`` of itself, and raises if that takes
+    more than ``max_iter`` rounds.
 
     Edges are hash-partitioned by source once and cached, so each round
     shuffles only the contributions.  Each round's ranks are cached and the
@@ -151,12 +156,12 @@ def pagerank(edges: DataFrame, nodes: DataFrame | None = None, damping: float =
                        (F.lit(teleport) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank")))
         new = new.checkpoint() if i % checkpoint_every == 0 else new.cache()
         delta = (new.join(ranks.select("id", F.col("rank").alias("_old")), "id")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
+                 .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0])
         ranks.unpersist()
         ranks = new
         if delta is not None and delta < tol:
-            break
-    return ranks.select("id", "rank")
+            return ranks.select("id", "rank")
+    raise RuntimeError(f"ranks still change after {max_iter} rounds")
 
 
 def interaction_pagerank(comments: DataFrame, scorer: TextScorer | None = None) -> DataFrame:
@@ -227,6 +232,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         e = nxt
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components are not settled after {max_rounds} rounds")
     adj = both_ways(e)
     return adj.groupBy(F.col("u").alias("id")).agg(F.least(F.min("v"), F.first("u")).alias("component"))
 

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ripple.functions.ids import UNKNOWN_AUTHOR, author_id
-from ripple.functions.times import duration_seconds, epoch_millis
+from ripple.functions.sentiment import TextScorer
+from ripple.functions.times import duration_seconds, epoch_millis, utc_date
+from ripple.operators.comments import with_scores
 from ripple.schemas import VIDEO_DEFAULTS, columns
 from ripple.sources.pages import latest_pages, page_items
 
@@ -170,14 +172,15 @@ def thread_comments(pages: DataFrame, max_threads: int | None = None) -> DataFra
         F.coalesce(F.col("item.replies.comments"),
                    F.array().cast(f"array<struct<id: string, snippet: {COMMENT_SNIPPET}>>")).alias("inline"),
     ).withColumn("rootId", F.col("top.id"))
-    roots = t.select(*_comment(F.col("top"), F.col("videoId"), F.col("rootId")))
-    complete = t.filter((F.col("total") > 0) & (F.size("inline") == F.col("total")))
-    inline = complete.select("videoId", "rootId", F.explode("inline").alias("r")) \
+    # Roots and complete inline replies come from one pass over the pages.
+    complete = (F.col("total") > 0) & (F.size("inline") == F.col("total"))
+    landed = F.concat(F.array("top"), F.when(complete, F.col("inline")).otherwise(F.slice("inline", 1, 0)))
+    landed = t.select("videoId", "rootId", F.explode(landed).alias("r")) \
         .select(*_comment(F.col("r"), F.col("videoId"), F.col("rootId")))
     partial = t.filter((F.col("total") > 0) & (F.size("inline") != F.col("total"))).select("videoId", "rootId")
     fetched = fetched_reply_items(pages).select(F.col("requestKey").alias("rootId"), F.col("item").alias("r"))
     completed = partial.join(fetched, "rootId").select(*_comment(F.col("r"), F.col("videoId"), F.col("rootId")))
-    return roots.unionByName(inline).unionByName(completed)
+    return landed.unionByName(completed)
 
 
 def _channel_rows(pages: DataFrame) -> DataFrame:
@@ -203,9 +206,11 @@ def channel_profiles(pages: DataFrame) -> DataFrame:
     return _channel_rows(pages).select(*CHANNEL_COLUMNS)
 
 
-def subscription_edges(pages: DataFrame) -> DataFrame:
-    """Edges from the requested channel to each subscribed channel."""
+def subscription_edges(pages: DataFrame, max_per_user: int | None = None) -> DataFrame:
+    """Edges from the requested channel to each subscribed channel, or its first ``max_per_user``."""
     items = page_items(pages, ["subscriptions"], SUBSCRIPTION_ITEM)
+    if max_per_user is not None:
+        items = _ordered(items, max_per_user)
     return items.select(
         F.col("requestKey").alias("subscriberId"),
         F.col("item.snippet.resourceId.channelId").alias("channelId"),
@@ -218,9 +223,11 @@ def _activities(pages: DataFrame) -> DataFrame:
     return items.withColumn("_type", F.lower(F.col("item.snippet.type")))
 
 
-def activity_subscriptions(pages: DataFrame) -> DataFrame:
-    """Subscription edges from activity logs of type ``subscription``."""
+def activity_subscriptions(pages: DataFrame, max_per_user: int | None = None) -> DataFrame:
+    """Subscription edges from activity logs of type ``subscription``, or each user's first ``max_per_user``."""
     acts = _activities(pages).filter(F.col("_type") == "subscription")
+    if max_per_user is not None:
+        acts = _ordered(acts, max_per_user)
     return acts.select(
         F.col("requestKey").alias("subscriberId"),
         F.col("item.contentDetails.subscription.resourceId.channelId").alias("channelId"),
@@ -263,15 +270,15 @@ def subscription_sources(pages: DataFrame) -> DataFrame:
     )
 
 
-def resolve_subscriptions(pages: DataFrame) -> DataFrame:
+def resolve_subscriptions(pages: DataFrame, max_per_user: int | None = None) -> DataFrame:
     """Each user's edges from the direct list, or from activities when it failed otherwise.
 
     A successful request is used even when empty; a quota failure gives no
     edges.  Users are matched by semi-joins, so edge rows are never repeated.
     """
     sources = subscription_sources(pages)
-    direct = subscription_edges(pages).join(sources.filter("ok"), "subscriberId", "left_semi")
-    fallback = activity_subscriptions(pages).join(
+    direct = subscription_edges(pages, max_per_user).join(sources.filter("ok"), "subscriberId", "left_semi")
+    fallback = activity_subscriptions(pages, max_per_user).join(
         sources.filter(~F.col("ok") & ~F.col("quota")), "subscriberId", "left_semi")
     return direct.unionByName(fallback)
 
@@ -291,16 +298,31 @@ def commenter_profiles(pages: DataFrame, comments: DataFrame | None = None) -> D
     return picked.select("id", *[F.col(f"_b.{c}").alias(c) for c in CHANNEL_COLUMNS if c != "id"])
 
 
-def commenter_edges(pages: DataFrame, comments: DataFrame | None = None) -> DataFrame:
-    """Resolved subscriptions and like activities of every distinct commenter.
+def commenter_edges(pages: DataFrame, comments: DataFrame | None = None, max_subscriptions: int | None = None,
+                    max_likes: int | None = None) -> DataFrame:
+    """Resolved subscriptions and like activities of every distinct commenter, or the first of each.
 
     ``kind, source, target, publishedAt``; each source row appears once.
     """
     authors = commenters(comments if comments is not None else thread_comments(pages))
-    subs = resolve_subscriptions(pages).join(authors.withColumnRenamed("id", "subscriberId"),
+    subs = resolve_subscriptions(pages, max_subscriptions).join(authors.withColumnRenamed("id", "subscriberId"),
                                              "subscriberId", "left_semi")
-    likes = like_activities(pages).join(authors.withColumnRenamed("id", "userId"), "userId", "left_semi")
+    likes = like_activities(pages) if max_likes is None else first_likes_per_user(pages, max_likes).drop("rank")
+    likes = likes.join(authors.withColumnRenamed("id", "userId"), "userId", "left_semi")
     return subs.select(F.lit("subscription").alias("kind"), F.col("subscriberId").alias("source"),
                        F.col("channelId").alias("target"), "publishedAt").unionByName(
         likes.select(F.lit("like").alias("kind"), F.col("userId").alias("source"),
                      F.col("videoId").alias("target"), "publishedAt"))
+
+
+def query_response(pages: DataFrame, scorer: TextScorer | None = None) -> DataFrame:
+    """Per search query and UTC day: comments, known commenters and mean sentiment under the videos it found.
+
+    Each comment is scored once, whatever number of queries found its video.
+    """
+    found = search_hits(pages).select(F.col("requestKey").alias("query"), F.col("item.id.videoId").alias("videoId"))
+    scored = with_scores(thread_comments(pages).select("videoId", "authorChannelId", "text", "publishedAt"), scorer=scorer)
+    known = F.when(F.col("authorChannelId") != UNKNOWN_AUTHOR, F.col("authorChannelId"))
+    return (scored.join(found.distinct(), "videoId").groupBy("query", utc_date("publishedAt").alias("day"))
+            .agg(F.count("*").alias("comments"), F.count_distinct(known).alias("commenters"),
+                 F.count("sentiment").alias("scored"), F.avg("sentiment").alias("avgSentiment")))

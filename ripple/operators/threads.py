@@ -14,6 +14,7 @@ from ripple.functions.stats import burstiness
 from ripple.functions.text import word_count
 from ripple.functions.times import utc_day
 from ripple.operators.comments import with_scores
+from ripple.session import stored
 
 CONTENT_COLUMNS = [
     "parentID", "firstAt", "lastAt", "mintext", "maxtext", "avgtext", "stdtext",
@@ -124,9 +125,9 @@ def thread_view(comments: DataFrame, scorer: TextScorer | None = None,
     no scored comment vanish.  ``per_comment=False`` gives one row per thread
     and ``include_subtotal=False`` true daily figures.
 
-    Both statistics inputs are one row per thread.  The final join attaches
-    them to the comment rows; adaptive execution splits a very large thread's
-    partition or broadcasts the statistics when they are measured small.
+    The statistics are written once, one row per thread, before they are joined
+    to the comment rows; so adaptive execution can split a very large thread's
+    partition, or broadcast the statistics when they are measured small.
     """
     content = thread_content_stats(comments, scorer)
     daily = daily_reply_stats(comments, include_subtotal)
@@ -136,7 +137,7 @@ def thread_view(comments: DataFrame, scorer: TextScorer | None = None,
         return stats
     members = comments.filter(F.col("parentID").isNotNull()).select(
         "parentID", "videoId", "authorChannelId")
-    return stats.join(members, "parentID")
+    return stored(stats, "thread-statistics").join(members, "parentID")
 
 
 def thread_summary(comments: DataFrame, scorer: TextScorer | None = None) -> DataFrame:

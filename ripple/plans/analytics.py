@@ -29,8 +29,8 @@ from ripple.plans.scoring_sql import (
 from ripple.schemas import VIDEO_DDL, columns
 from ripple.session import scratch_path
 from ripple.sources.sinks import export_csv as write_csv
-from ripple.sources.sinks import read_csv, write_table
-from ripple.sources.tables import load, spread
+from ripple.sources.sinks import read_csv, read_version, write_version
+from ripple.sources.tables import load
 
 # Number of largest threads kept per video by ``top_threads_per_video``.
 TOP_THREADS = 3
@@ -106,7 +106,7 @@ FROM s
 def thread_content_stats(spark: SparkSession, folder: str,
                          scorer: TextScorer | None = None) -> DataFrame:
     """Span, length, like and sentiment statistics over scored rows per thread."""
-    stats = thread_ops.thread_content_stats(spread(load(spark, folder, "comments")), scorer)
+    stats = thread_ops.thread_content_stats(load(spark, folder, "comments"), scorer)
     return thread_content_stats_columns(stats)
 
 
@@ -136,7 +136,7 @@ def thread_content_stats_columns(df: DataFrame) -> DataFrame:
 
 def comment_language(spark: SparkSession, folder: str, scorer: TextScorer | None = None) -> DataFrame:
     """Stop-word language label of every comment row."""
-    return comment_ops.comment_language(spread(load(spark, folder, "comments")), scorer)
+    return comment_ops.comment_language(load(spark, folder, "comments"), scorer)
 
 
 COMMENT_LANGUAGE_SQL = f"SELECT id, {language_sql('text')} AS language FROM comments"
@@ -144,7 +144,7 @@ COMMENT_LANGUAGE_SQL = f"SELECT id, {language_sql('text')} AS language FROM comm
 
 def sentence_scores(spark: SparkSession, folder: str, scorer: TextScorer | None = None) -> DataFrame:
     """Sentences of English and Italian comments with their 0-4 class."""
-    return comment_ops.sentence_scores(spread(load(spark, folder, "comments")), scorer)
+    return comment_ops.sentence_scores(load(spark, folder, "comments"), scorer)
 
 
 SENTENCE_SCORES_SQL = f"""
@@ -157,7 +157,7 @@ SELECT id, p[1]::INTEGER AS sentenceNo, p[2] AS sentence, {class_sql('p[2]')} AS
 
 def sentiment_class(spark: SparkSession, folder: str, scorer: TextScorer | None = None) -> DataFrame:
     """Three-way sentiment class of each scored comment row."""
-    return comment_ops.comment_sentiment_class(spread(load(spark, folder, "comments")), scorer)
+    return comment_ops.comment_sentiment_class(load(spark, folder, "comments"), scorer)
 
 
 SENTIMENT_CLASS_SQL = f"""
@@ -171,7 +171,7 @@ FROM scored_comments WHERE sentiment IS NOT NULL
 def video_sentiment(spark: SparkSession, folder: str, scorer: TextScorer | None = None) -> DataFrame:
     """Comment, scored and polarity counts and mean sentiment per video."""
     return video_ops.video_sentiment(load(spark, folder, "videos"),
-                                     spread(load(spark, folder, "comments")), scorer)
+                                     load(spark, folder, "comments"), scorer)
 
 
 VIDEO_SENTIMENT_SQL = f"""
@@ -291,7 +291,7 @@ FROM p LEFT JOIN f USING (id) LEFT JOIN a USING (id)
 def interaction_edge_weights(spark: SparkSession, folder: str,
                              scorer: TextScorer | None = None) -> DataFrame:
     """Reply counts and mean sentiment per (parent, child) author pair."""
-    return graph_ops.interaction_edge_weights(spread(load(spark, folder, "comments")), scorer)
+    return graph_ops.interaction_edge_weights(load(spark, folder, "comments"), scorer)
 
 
 INTERACTION_EDGE_WEIGHTS_SQL = f"""
@@ -385,10 +385,11 @@ FROM subscriptions GROUP BY subscriberId, channelId
 
 def _snapshot_job(spark: SparkSession, folder: str, table: str, entity: str,
                   output: str | None) -> DataFrame:
-    snap = snapshot_ops.compact(load(spark, folder, table), entity)
+    """Merge a folder's archived rows into the snapshot at ``output``, which begins empty."""
     path = output or scratch_path(spark, f"{entity}_snapshot")
-    write_table(snap, path)
-    return spark.read.parquet(path)
+    batch, snapshot = load(spark, folder, table), read_version(spark, path)
+    merged = snapshot_ops.compact(batch, entity) if snapshot is None else snapshot_ops.upsert(snapshot, batch, entity)
+    return write_version(merged, path)
 
 
 def comment_snapshot(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -425,7 +426,7 @@ CHANNEL_SNAPSHOT_SQL = _snapshot_sql("channels", "channel")
 
 
 def export_csv(spark: SparkSession, folder: str, output: str | None = None,
-               single_file: bool = True) -> DataFrame:
+               single_file: bool = False) -> DataFrame:
     """Write ``videos`` as CSV with a header (tags as JSON) and read it back."""
     path = output or scratch_path(spark, "videos_csv")
     write_csv(load(spark, folder, "videos"), path, single_file=single_file)
@@ -458,3 +459,26 @@ SELECT r.videoId, r.viewCount, coalesce(l.likes, 0)::BIGINT AS likes, coalesce(l
             THEN (coalesce(l.likes, 0) + coalesce(c.comments, 0))::DOUBLE / r.viewCount END AS engagementRate
 FROM r LEFT JOIN l USING (videoId) LEFT JOIN c USING (videoId)
 """
+
+
+def audience_loyalty(spark: SparkSession, folder: str) -> DataFrame:
+    """Commenters, likers, audience, subscribers and subscribed audience per channel."""
+    return channel_ops.audience_loyalty(*(load(spark, folder, x) for x in ("videos", "comments", "likes", "subscriptions")))
+
+
+AUDIENCE_LOYALTY_SQL = """
+WITH owned AS (SELECT DISTINCT channelId, id FROM videos),
+users AS (
+  SELECT DISTINCT o.channelId, u.usr, u.kind FROM owned o JOIN (
+    SELECT videoId, authorChannelId AS usr, 'comment' AS kind FROM comments
+    UNION ALL SELECT videoId, userId, 'like' FROM likes) u ON u.videoId = o.id WHERE u.usr <> 'unk'),
+subs AS (SELECT DISTINCT channelId, subscriberId AS usr FROM subscriptions WHERE subscriberId <> 'unk')
+SELECT c.channelId,
+       (SELECT count(*) FROM users u WHERE u.channelId = c.channelId AND kind = 'comment') AS commenters,
+       (SELECT count(*) FROM users u WHERE u.channelId = c.channelId AND kind = 'like') AS likers,
+       (SELECT count(DISTINCT usr) FROM users u WHERE u.channelId = c.channelId) AS audience,
+       (SELECT count(*) FROM subs s WHERE s.channelId = c.channelId) AS subscribers,
+       (SELECT count(DISTINCT u.usr) FROM users u JOIN subs s ON s.channelId = u.channelId AND s.usr = u.usr
+        WHERE u.channelId = c.channelId) AS loyal
+FROM (SELECT DISTINCT channelId FROM videos) c
+"""

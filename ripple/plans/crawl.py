@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from ripple.operators import crawl as crawl_ops
 from ripple.operators import ingest
-from ripple.session import scratch_path
+from ripple.plans.scoring_sql import scored_comments_cte
+from ripple.session import scratch_path, stored
 from ripple.sources.messages import Registry
 from ripple.sources.pages import page_items as flatten_pages
-from ripple.sources.sinks import write_table
+from ripple.sources.sinks import read_version, write_table, write_version
 from ripple.sources.tables import load
 
 # Parameters of the registered crawl jobs.
@@ -344,15 +345,17 @@ def record_seen(spark: SparkSession, folder: str, dataset: str = DATASET,
                 output: str | None = None) -> DataFrame:
     """The seen ledger with this crawl's videos, comments and channels added.
 
-    The new ledger is written as a new table (never over the one being read),
-    after the entity tables it records, so a failed run can be repeated.
+    The entity tables are written first, so a failed run can be repeated.  The ledger at ``output`` then moves to its
+    next version in one step; the first version starts from the table ``seen_ledger``.
     """
     pages = _pages(spark, folder)
-    ledger = crawl_ops.record_seen(load(spark, folder, "seen_ledger"), dataset, ingest.video_details(pages),
-                                   ingest.thread_comments(pages), ingest.channel_profiles(pages))
     path = output or scratch_path(spark, "seen_ledger")
-    write_table(ledger, path)
-    return spark.read.parquet(path)
+    old = read_version(spark, path)
+    entities = [stored(df.select("id"), f"{name}-ids") for name, df in (
+        ("video", ingest.video_details(pages)), ("comment", ingest.thread_comments(pages)),
+        ("channel", ingest.channel_profiles(pages)))]
+    return write_version(crawl_ops.record_seen(
+        load(spark, folder, "seen_ledger") if old is None else old, dataset, *entities), path)
 
 
 RECORD_SEEN_SQL = f"""
@@ -399,7 +402,7 @@ def route_tables(spark: SparkSession, folder: str, dataset: str = DATASET,
     Returns the number of messages per topic.
     """
     pages = _pages(spark, folder)
-    comments = ingest.thread_comments(pages)
+    comments = stored(ingest.thread_comments(pages), "thread-comments")
     edges = ingest.commenter_edges(pages, comments)
     tables = {
         "video": ingest.video_details(pages),
@@ -435,21 +438,45 @@ SELECT topic, messages FROM counts WHERE messages > 0
 """
 
 
-def extract_dataset(spark: SparkSession, folder: str, dataset: str = DATASET,
-                    max_videos: int | None = None, output: str | None = None) -> DataFrame:
-    """Full crawl: search hits to the five entity tables, skipping published videos.
+def query_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily comments, commenters and mood under all videos that each search query found."""
+    return ingest.query_response(_pages(spark, folder))
 
-    Writes each entity table under ``output``, then the updated seen ledger
-    last (so a failed run can be repeated), and returns rows per table.
+
+QUERY_RESPONSE_SQL = f"""
+WITH {_ITEMS}, {_thread_comments_cte(None)}, comments AS (SELECT * FROM thread_comments), {scored_comments_cte()},
+found AS (SELECT DISTINCT requestKey AS query, item->>'$.id.videoId' AS videoId FROM items
+          WHERE kind = 'search' AND item->>'$.id.videoId' IS NOT NULL)
+SELECT query, CAST(make_timestamp(publishedAt * 1000) AS DATE) AS day, count(*) AS comments,
+       count(DISTINCT CASE WHEN authorChannelId <> 'unk' THEN authorChannelId END) AS commenters,
+       count(sentiment) AS scored, avg(sentiment) AS avgSentiment
+FROM found JOIN scored_comments USING (videoId) GROUP BY ALL
+"""
+
+
+def extract_dataset(spark: SparkSession, folder: str, dataset: str = DATASET, query: str | None = None,
+                    max_videos: int | None = None, max_threads: int | None = None,
+                    max_subscriptions: int | None = None, max_likes: int | None = None,
+                    output: str | None = None, ledger: DataFrame | None = None) -> DataFrame:
+    """Full crawl: search hits to the five entity tables, skipping what is published.
+
+    The limits hold per query, video and user.  Comments are written first and read back, as all user tables
+    follow from them.  The updated ledger is written last, under ``<output>/seen_ledger``, so a failed run can be
+    repeated; the next run takes it as ``ledger`` (by default the table ``seen_ledger``).  It holds all commenters, also
+    those without a profile.  Returns rows per table.
     """
     pages = _pages(spark, folder)
-    ledger = load(spark, folder, "seen_ledger")
-    tables = crawl_ops.crawl_tables(pages, ledger, dataset, max_videos=max_videos)
+    ledger = load(spark, folder, "seen_ledger") if ledger is None else ledger
     root = output or scratch_path(spark, f"dataset-{dataset}")
+    videos = stored(crawl_ops.wanted_videos(pages, ledger, dataset, query, max_videos), "wanted-videos")
+    write_table(crawl_ops.wanted_comments(pages, videos, ledger, dataset, max_threads), f"{root}/comment")
+    landed = {"comment": spark.read.parquet(f"{root}/comment")}
+    tables = crawl_ops.crawl_tables(pages, videos, landed["comment"], ledger, dataset, max_subscriptions, max_likes)
     for entity, df in tables.items():
         write_table(df, f"{root}/{entity}")
-    landed = {entity: spark.read.parquet(f"{root}/{entity}") for entity in tables}
-    new_ledger = crawl_ops.record_seen(ledger, dataset, landed["video"], landed["comment"], landed["channel"])
+        landed[entity] = spark.read.parquet(f"{root}/{entity}")
+    new_ledger = crawl_ops.record_seen(ledger, dataset, landed["video"], landed["comment"],
+                                       ingest.commenters(landed["comment"]))
     write_table(new_ledger, f"{root}/seen_ledger")
     counts = None
     for entity, df in landed.items():

@@ -20,7 +20,7 @@ from ripple.operators import videos as video_ops
 from ripple.plans.scoring_sql import language_sql, scored_comments_cte, sentiment_sql, utc_day_sql, word_count_sql
 from ripple.session import scratch_path
 from ripple.sources.sinks import write_table
-from ripple.sources.tables import load, spread
+from ripple.sources.tables import load
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str, output: str | None) -> DataFrame:
@@ -70,7 +70,7 @@ FROM channels c LEFT JOIN f ON c.id = f.subscriberId
 def comment_view(spark: SparkSession, folder: str, output: str | None = None,
                  scorer: TextScorer | None = None) -> DataFrame:
     """Scored comments (English and Italian) with word counts, written to ``output``."""
-    comments = spread(load(spark, folder, "comments"))
+    comments = load(spark, folder, "comments")
     return _written(spark, comment_ops.comment_view(comments, scorer), "comment_view", output)
 
 
@@ -85,7 +85,7 @@ FROM scored_comments WHERE sentiment IS NOT NULL
 def thread_view(spark: SparkSession, folder: str, output: str | None = None,
                 scorer: TextScorer | None = None) -> DataFrame:
     """Thread statistics on every comment row of each scored thread, written to ``output``."""
-    comments = spread(load(spark, folder, "comments"))
+    comments = load(spark, folder, "comments")
     return _written(spark, thread_ops.thread_view(comments, scorer), "thread_view", output)
 
 
@@ -140,13 +140,13 @@ SELECT * FROM stats
 
 def thread_summary(spark: SparkSession, folder: str, scorer: TextScorer | None = None) -> DataFrame:
     """One statistics row per thread, with true daily figures."""
-    return thread_ops.thread_summary(spread(load(spark, folder, "comments")), scorer)
+    return thread_ops.thread_summary(load(spark, folder, "comments"), scorer)
 
 
 def interaction_graph(spark: SparkSession, folder: str, output: str | None = None,
                       scorer: TextScorer | None = None) -> DataFrame:
     """Who-replied-to-whom edges with sentiment, written to ``output``."""
-    comments = spread(load(spark, folder, "comments"))
+    comments = load(spark, folder, "comments")
     return _written(spark, graph_ops.interaction_graph(comments, scorer), "interaction_graph", output)
 
 
@@ -165,4 +165,4 @@ REPLY_GRAPH_SQL = _edges_sql("AND id <> parentID")
 
 def reply_graph(spark: SparkSession, folder: str, scorer: TextScorer | None = None) -> DataFrame:
     """Interaction graph without the self-edge of each thread root."""
-    return graph_ops.reply_graph(spread(load(spark, folder, "comments")), scorer)
+    return graph_ops.reply_graph(load(spark, folder, "comments"), scorer)

@@ -19,19 +19,15 @@ PAGE_KEY = ["kind", "requestKey", "pageNo"]
 def latest_pages(pages: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
     """The latest fetch of each (kind, requestKey, pageNo): greatest fetchedAt, then fetch_id.
 
-    Filtering on ``kinds`` reaches the Parquet scan, and the choice is a
-    partially aggregated maximum, so repeated fetches cost one shuffle.
+    Filtering on ``kinds`` reaches the Parquet scan.  Outdated fetches are found
+    from the narrow columns and taken out by id, so page bodies are not grouped.
     """
     if kinds is not None:
         pages = pages.filter(F.col("kind").isin(list(kinds)))
-    best = F.max(F.struct("fetchedAt", "fetch_id", "body", "error")).alias("_p")
-    return pages.groupBy(*PAGE_KEY).agg(best).select(
-        *PAGE_KEY,
-        F.col("_p.fetch_id").alias("fetch_id"),
-        F.col("_p.fetchedAt").alias("fetchedAt"),
-        F.col("_p.body").alias("body"),
-        F.col("_p.error").alias("error"),
-    )
+    fetches = F.sort_array(F.collect_list(F.struct("fetchedAt", "fetch_id")), asc=False)
+    outdated = (pages.groupBy(*PAGE_KEY).agg(fetches.alias("_f")).filter(F.size("_f") > 1)
+                .select(F.explode(F.slice("_f", F.lit(2), F.size("_f"))).alias("_f")).select("_f.fetch_id"))
+    return pages.join(outdated, "fetch_id", "left_anti").select(*PAGE_KEY, "fetch_id", "fetchedAt", "body", "error")
 
 
 def page_items(pages: DataFrame, kinds: Sequence[str] | None = None,

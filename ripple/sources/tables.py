@@ -22,16 +22,3 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan table ``name`` of a folder of tables."""
     return read_table(spark, table_path(folder, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame whose scan yields fewer partitions than cores.
-
-    CPU-heavy text scoring needs parallelism; a large input already has many
-    partitions and is returned untouched, so no shuffle is added at scale.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -17,14 +17,14 @@ JOBS = [
         "video_daily_comments", "author_activity", "orphan_replies", "top_threads_per_video",
         "channel_engagement", "interaction_edge_weights", "reply_reciprocity", "mutual_subscriptions",
         "like_graph", "subscription_graph", "comment_snapshot", "video_snapshot", "channel_snapshot",
-        "export_csv", "video_engagement"]
+        "export_csv", "video_engagement", "audience_loyalty"]
 ] + [
     (crawl, n) for n in [
         "search_videos", "first_search_hits", "video_details", "thread_comments", "first_threads",
         "fetched_replies", "channel_profiles", "subscription_edges", "activity_subscriptions",
         "like_activities", "first_likes_per_user", "resolve_subscriptions", "commenter_profiles",
         "commenter_edges", "unseen_videos", "unseen_commenters", "record_seen", "extract_entity",
-        "route_tables"]
+        "route_tables", "query_response"]
 ] + [
     (topics, n) for n in [
         "message_validation", "archive_comment_topic", "archive_video_topic", "archive_edge_topics",
