@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripple.llm.texts import mix, runs, slices, stored, utf8, words
+from ripple.llm.texts import mix, runs, slices, utf8, words
 from ripple.operators.graph import connected_components
+from ripple.session import stored
 from ripple.sources.tables import load
 
 #: Runs in each of the two collections, and minhashes in a run.  A pair at similarity 0.8 is missed by all

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripple.llm.texts import Words, mix, runs, slices, stored, utf8, words
+from ripple.llm.texts import Words, mix, runs, slices, utf8, words
+from ripple.session import stored
 from ripple.sources.tables import load
 
 #: Words in the runs that minimisers are chosen from.

@@ -8,9 +8,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-
-from ripple.session import scratch_path
 
 #: Bytes of text handled at a time; a longer text is handled alone.
 SLICE_BYTES = 4 << 20
@@ -116,13 +113,3 @@ def letters(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     np.cumsum((data & 0xC0) != 0x80, out=begins[1:])
     points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
     return np.where(points < len(_LOWER), _LOWER[np.minimum(points, len(_LOWER) - 1)], points), begins[offsets]
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the cluster's shared checkpoint folder and read it back.
-
-    Later stages start from these files, so a lost executor costs no earlier stage.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
