@@ -95,12 +95,13 @@ def _compared(size: int, percent: int):
     """Check pairs on their whole sets: they are linked if they share at least ``percent`` per cent of their union.
 
     Also gives ``rare``: the shingles of ``src`` of which any partner in such a link must have one, when shingles that
-    ``dst`` lacks are ordered before those it has (the prefix of a similarity join).
+    ``dst`` lacks are ordered before those it has (the prefix of a similarity join).  ``outside`` counts the former,
+    ``gaps`` marks which shingles of ``dst`` are missing in ``src``, folded into 1,024 bits.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(slices(batches, "text"), "other_text"):
-            sets = []
+            outside, gaps, sets = [], [], []
             for name in ("text", "other_text"):
                 hashed, text = _distinct(*shingles(part.column(name), size))
                 sets.append(np.split(hashed, np.searchsorted(text, np.arange(1, part.num_rows))))
@@ -108,11 +109,17 @@ def _compared(size: int, percent: int):
             for left, right in zip(*sets, strict=True):
                 common = np.isin(left, right, assume_unique=True)
                 both = int(common.sum())
+                outside.append(len(left) - both)
+                missing = np.zeros(1024, bool)
+                missing[np.setdiff1d(right, left, assume_unique=True) & np.uint64(1023)] = True
+                gaps.append(np.packbits(missing).view(np.int64))
                 linked.append(100 * both >= percent * (len(left) + len(right) - both))
                 rare.append(np.concatenate([left[~common], left[common]])[:len(left) * (100 - percent) // 100 + 1])
             yield pa.RecordBatch.from_pydict({
                 "src": part.column("src"), "dst": part.column("dst"), "linked": pa.array(linked, pa.bool_()),
                 "n": pa.array([len(x) for x in sets[0]], pa.int64()),
+                "hub_n": pa.array([len(x) for x in sets[1]], pa.int64()), "outside": pa.array(outside, pa.int64()),
+                "gaps": pa.array(gaps, pa.list_(pa.int64())),
                 "rare": pa.array([x.view(np.int64) for x in rare], pa.list_(pa.int64()))})
 
     return compare
@@ -153,24 +160,29 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         both = (pairs.join(crowd, "src")
                 .join(crowd.select(F.col("src").alias("dst"), F.col("text").alias("other_text")), "dst"))
         return stored(both.select("src", "dst", "text", "other_text").mapInArrow(
-            _compared(size, percent), "src long, dst long, linked boolean, n long, rare array<long>"), name)
+            _compared(size, percent), "src long, dst long, linked boolean, n long, hub_n long, outside long, "
+            "gaps array<long>, rare array<long>"), name)
 
     stars = compared(members.join(hubs, "key").filter("src != dst").select("src", "dst").distinct(), "stars")
     star_links = stars.filter("linked").select("src", "dst")
     groups = stored(connected_components(star_links), "star-groups")
     placed = (stars.join(groups.withColumnsRenamed({"id": "src", "component": "part"}), "src", "left")
               .join(groups.withColumnsRenamed({"id": "dst", "component": "hub_part"}), "dst", "left")
-              .select("src", "dst", "n", "rare", F.coalesce("part", "src").alias("part"),
+              .select("src", "dst", "n", "hub_n", "outside", "gaps", "rare", F.coalesce("part", "src").alias("part"),
                       F.coalesce("hub_part", "dst").alias("hub_part")))
     # Documents of a star outside the hub's group still have to be told apart from all others of the star.
     apart = placed.groupBy("dst").agg(F.max(F.col("part") != F.col("hub_part")).alias("open")).filter("open")
-    spots = stored(placed.join(apart, "dst").select("src", "dst", "n", "part", "hub_part",
+    spots = stored(placed.join(apart, "dst").select("src", "dst", "n", "hub_n", "outside", "gaps", "part", "hub_part",
                                                     F.posexplode("rare").alias("at", "shingle")), "rare-shingles")
     outside = spots.filter("part != hub_part").alias("a")
+    # Shingles of the hub that one of the two lacks, at least; they can have no more than the others in common.
+    lost = F.expr("aggregate(zip_with(a.gaps, b.gaps, (x, y) -> bit_count(x | y)), 0, (sum, x) -> sum + x)")
     rest = (outside.join(spots.alias("b"), ["dst", "shingle"])
             .filter("a.part != b.part and (b.part = b.hub_part or a.src < b.src)")
             .filter(F.least(F.expr("a.n - a.at"), F.expr("b.n - b.at")) * (100 + percent)
                     >= F.expr("a.n + b.n") * percent)
+            .filter((F.expr("a.hub_n + least(a.outside, b.outside)") - lost) * (100 + percent)
+                    >= F.expr("a.n + b.n") * percent)
             .select(F.col("a.src").alias("src"), F.col("b.src").alias("dst")).distinct())
     links = star_links.union(compared(rest, "other-pairs").filter("linked").select("src", "dst"))
 
