@@ -175,13 +175,14 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     spots = stored(placed.join(apart, "dst").select("src", "dst", "n", "hub_n", "outside", "gaps", "part", "hub_part",
                                                     F.posexplode("rare").alias("at", "shingle")), "rare-shingles")
     outside = spots.filter("part != hub_part").alias("a")
-    # Shingles of the hub that one of the two lacks, at least; they can have no more than the others in common.
+    # Shingles of the hub that one of the two lacks, at least; they can have no more than the others in common.  Two
+    # documents that also share a shingle which the hub lacks meet there as well.
     lost = F.expr("aggregate(zip_with(a.gaps, b.gaps, (x, y) -> bit_count(x | y)), 0, (sum, x) -> sum + x)")
     rest = (outside.join(spots.alias("b"), ["dst", "shingle"])
             .filter("a.part != b.part and (b.part = b.hub_part or a.src < b.src)")
             .filter(F.least(F.expr("a.n - a.at"), F.expr("b.n - b.at")) * (100 + percent)
                     >= F.expr("a.n + b.n") * percent)
-            .filter((F.expr("a.hub_n + least(a.outside, b.outside)") - lost) * (100 + percent)
+            .filter((F.expr("a.hub_n + if(a.at < a.outside, least(a.outside, b.outside), 0)") - lost) * (100 + percent)
                     >= F.expr("a.n + b.n") * percent)
             .select(F.col("a.src").alias("src"), F.col("b.src").alias("dst")).distinct())
     links = star_links.union(compared(rest, "other-pairs").filter("linked").select("src", "dst"))
