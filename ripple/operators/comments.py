@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from ripple.functions.language import with_language
 from ripple.functions.sentiment import (
     TextScorer,
+    polarity_flags,
     sentence_class,
     sentence_classes,
     sentences,
     sentiment_class,
 )
 from ripple.functions.text import word_count
+from ripple.functions.times import utc_date
 from ripple.schemas import columns
 
 COMMENT_COLUMNS = columns("comment")
@@ -94,3 +96,17 @@ def comment_sentiment_class(comments: DataFrame, scorer: TextScorer | None = Non
     scored = with_scores(comments.select("id", "text"), scorer=scorer)
     scored = scored_only(_materialize_scores(scored, ["id", "sentiment"]))
     return scored.select("id", "sentiment", sentiment_class("sentiment").alias("sentimentClass"))
+
+
+def reaction_counts(arrived: DataFrame, scorer: TextScorer | None = None) -> DataFrame:
+    """Comments and their mood per ``dataset`` and UTC day of arrival (``timestamp``).
+
+    All figures are sums, so those of separate batches add up.
+    """
+    day = utc_date(F.unix_millis("timestamp")).alias("day")
+    scored = with_scores(arrived.select("dataset", day, "text"), scorer=scorer)
+    scored = _materialize_scores(scored, ["dataset", "day", "sentiment"])
+    return scored.groupBy("dataset", "day").agg(
+        F.count(F.lit(1)).alias("comments"), F.count("sentiment").alias("scored"),
+        *[F.sum(flag).alias(name) for name, flag in polarity_flags("sentiment").items()],
+        F.sum("sentiment").alias("total"))

@@ -17,6 +17,7 @@ from ripple.operators import comments as comment_ops
 from ripple.operators import graph as graph_ops
 from ripple.operators import snapshots as snapshot_ops
 from ripple.operators import threads as thread_ops
+from ripple.operators import trained
 from ripple.operators import videos as video_ops
 from ripple.plans.scoring_sql import (
     class_sql,
@@ -482,3 +483,20 @@ SELECT c.channelId,
         WHERE u.channelId = c.channelId) AS loyal
 FROM (SELECT DISTINCT channelId FROM videos) c
 """
+
+
+def learned_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every comment by a detector fitted on ``labelled_texts``: ``id, language``."""
+    model = trained.fit_language(load(spark, folder, "labelled_texts"))
+    return trained.detect_language(load(spark, folder, "comments").select("id", "text"), model).drop("text")
+
+
+def learned_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean sentence class of each comment by models fitted on ``labelled_texts``.
+
+    The fitted detector decides which comments are in a scored language.
+    """
+    labelled = load(spark, folder, "labelled_texts")
+    comments = trained.detect_language(load(spark, folder, "comments").select("id", "text"),
+                                       trained.fit_language(labelled))
+    return trained.mean_sentiment(comments, trained.fit_sentiment(labelled))

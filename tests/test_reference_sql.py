@@ -29,7 +29,7 @@ JOBS = [
     (topics, n) for n in [
         "message_validation", "archive_comment_topic", "archive_video_topic", "archive_edge_topics",
         "comment_view_stream", "interaction_graph_stream", "video_view_stream", "channel_view_stream",
-        "thread_view_stream"]
+        "thread_view_stream", "reaction_stream"]
 ]
 
 
