@@ -30,7 +30,7 @@ from ripple.plans.scoring_sql import (
 from ripple.schemas import VIDEO_DDL, columns
 from ripple.session import scratch_path
 from ripple.sources.sinks import export_csv as write_csv
-from ripple.sources.sinks import read_csv, read_version, write_version
+from ripple.sources.sinks import read_csv, read_merged_files, read_version, write_version
 from ripple.sources.tables import load
 
 # Number of largest threads kept per video by ``top_threads_per_video``.
@@ -386,11 +386,25 @@ FROM subscriptions GROUP BY subscriberId, channelId
 
 def _snapshot_job(spark: SparkSession, folder: str, table: str, entity: str,
                   output: str | None) -> DataFrame:
-    """Merge a folder's archived rows into the snapshot at ``output``, which begins empty."""
+    """Merge a folder's archived rows into the snapshot at ``output``, which begins empty.
+
+    A file of the archive is merged once: a run after new files arrived reads only those, and a run repeated after a
+    failure changes nothing.  A file that was written again counts as a new one.
+    """
     path = output or scratch_path(spark, f"{entity}_snapshot")
-    batch, snapshot = load(spark, folder, table), read_version(spark, path)
-    merged = snapshot_ops.compact(batch, entity) if snapshot is None else snapshot_ops.upsert(snapshot, batch, entity)
-    return write_version(merged, path)
+    rows = load(spark, folder, table).select(
+        *columns(entity), F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_modification_time").alias("_written"))
+    files = rows.select("_path", "_written").distinct()
+    snapshot = read_version(spark, path)
+    if snapshot is None:
+        return write_version(snapshot_ops.compact(rows, entity), path, files)
+    merged = read_merged_files(spark, path)
+    new = files.join(merged, ["_path", "_written"], "left_anti")
+    if new.isEmpty():
+        return snapshot
+    batch = rows.join(merged, ["_path", "_written"], "left_anti")
+    return write_version(snapshot_ops.upsert(snapshot, batch, entity), path, merged.unionByName(new))
 
 
 def comment_snapshot(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

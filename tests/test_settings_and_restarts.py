@@ -7,6 +7,7 @@ import pytest
 from ripple.functions.ids import author_id
 from ripple.functions.times import utc_date
 from ripple.operators import graph
+from ripple.operators.snapshots import compact
 from ripple.plans import analytics, crawl, views
 from ripple.schemas import MESSAGE_DDL
 from ripple.sources import messages as msg
@@ -93,10 +94,21 @@ def test_ledger_and_snapshot_move_to_their_next_version(spark, sf_small, tmp_pat
     ledger = str(tmp_path / "ledger")
     first = crawl.record_seen(spark, sf_small, output=ledger).collect()
     assert sorted(crawl.record_seen(spark, sf_small, output=ledger).collect()) == sorted(first)
-    snapshot = str(tmp_path / "videos")
-    once = {r.id: r.copies for r in analytics.video_snapshot(spark, sf_small, snapshot).collect()}
-    twice = {r.id: r.copies for r in analytics.video_snapshot(spark, sf_small, snapshot).collect()}
-    assert twice == {k: 2 * v for k, v in once.items()}
+
+
+def test_snapshot_merges_each_file_once(spark, odd, tmp_path):
+    rows = spark.read.parquet(f"{odd}/videos.parquet")
+    archive, snapshot = str(tmp_path / "archive"), str(tmp_path / "snapshot")
+
+    def merge():
+        return sorted(map(repr, analytics.video_snapshot(spark, archive, snapshot).collect()))
+
+    rows.filter("viewCount % 2 = 0").write.parquet(f"{archive}/videos.parquet")
+    first = merge()
+    assert merge() == first
+    rows.filter("viewCount % 2 != 0 or viewCount is null").write.mode("append").parquet(f"{archive}/videos.parquet")
+    both = merge()
+    assert both == merge() == sorted(map(repr, compact(rows, "video").collect())) != first
 
 
 def test_hot_thread_is_split(spark, sf_small):
