@@ -29,7 +29,10 @@ LEAF = 12
 
 
 class Encoder(dict):
-    """Token ids of each piece of a split text, worked out when first asked for."""
+    """Token ids of each piece of a split text, worked out when first asked for.
+
+    As a broadcast variable it is loaded once for a Python worker, whose later tasks know the pieces of earlier ones.
+    """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
@@ -111,10 +114,10 @@ def encode_texts(documents: DataFrame, path: str, with_ids: bool = True) -> Data
     joined by commas), ``decoded_sha256`` and, unless left out, ``ids``.  NULL and empty texts have no tokens.  Strings
     of special tokens are ordinary text.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(read_ranks(path))
+    shared = documents.sparkSession.sparkContext.broadcast(Encoder(read_ranks(path)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = shared.value
         pieces = regex.compile(SPLIT).findall
         names = {i: str(i) for i in encoder.bytes_of}
         for part in slices(batches):
