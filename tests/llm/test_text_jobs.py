@@ -168,6 +168,21 @@ def test_likelihood(spark, documents, texts, nothing):
     assert text_likelihood.score_texts(rows.withColumn("held_out", rows.doc_id >= 0)).count() == len(texts)
 
 
+@pytest.mark.parametrize("sent", [1, 300, 4_000_000])
+def test_rare_contexts_count(documents, texts, monkeypatch, sent):
+    monkeypatch.setattr(text_likelihood, "NODES", sent)
+
+    def codes(some):
+        data = [(x or "").encode() for x in some]
+        return text_likelihood._contexts(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))[0]
+
+    learned = codes(x for i, x in enumerate(texts) if i % 5)
+    model = text_likelihood.ByteModel(
+        [np.unique(learned & np.uint64((1 << 8 * (n + 1)) - 1), return_counts=True) for n in range(5)])
+    for r in text_likelihood.score_texts(documents.withColumn("held_out", documents.doc_id % 5 == 0)).collect():
+        assert math.isclose(r.score, model.score(codes([texts[r.doc_id]])).sum(), rel_tol=1e-6)
+
+
 def test_byte_probabilities_sum_to_one():
     data = np.frombuffer(b"abracadabra and alakazam", np.uint8)
     codes = text_likelihood._contexts(data, np.array([0, 11, 24]))[0]
