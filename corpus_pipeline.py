@@ -38,8 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 50 words and more that occur elsewhere, and drop documents of which nothing is left."""
-    rest = remove_repeats(docs.select("doc_id", "text"), window=50).filter("n_words = 0 or n_removed < n_words")
+    """Keep passages of 50 words and more where they first occur only, and drop documents of which nothing is left."""
+    rest = remove_repeats(docs.select("doc_id", "text"), window=50, keep_first=True).filter("n_words = 0 or n_removed < n_words")
     docs = docs.drop("text").join(rest.select("doc_id", F.col("kept_text").alias("text")), "doc_id").select(*docs.columns)
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else docs

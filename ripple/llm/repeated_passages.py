@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,13 +67,16 @@ class _Strings:
         self.identity = np.add.reduceat(codes, np.cumsum(self.size) - self.size)
 
 
-def _packed(window: int):
+def _packed(window: int, keep_first: bool):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            s = _Strings(words(*utf8(part.column("text"))), window)
+            if keep_first:
+                part = part.take(pc.sort_indices(part.column("doc_id")))
+            w = words(*utf8(part.column("text")))
+            s = _Strings(w, window)
             if not len(s.start):
                 continue
-            # Equal strings of the slice travel once, with their number.
+            # Equal strings of the slice travel once, with their number, as the first of them.
             _, one, copies = np.unique(s.identity ^ mix(s.minimiser), return_index=True, return_counts=True)
             begins = np.cumsum(s.size) - s.size
             size = s.size[one]
@@ -80,11 +84,16 @@ def _packed(window: int):
             at = np.repeat(begins[one] - (ends - size), size) + np.arange(ends[-1])
             codes = s.windows[s.at[at]].view(np.uint8).reshape(-1, 8)[:, :CODE]
             offsets = np.concatenate([[0], ends * CODE]).astype(np.int32)
-            yield pa.RecordBatch.from_pydict({
+            out = {
                 "minimiser": pa.array(s.minimiser[one].view(np.int64)),
                 "identity": pa.array(s.identity[one].view(np.int64)), "copies": pa.array(copies, pa.int64()),
                 "packed": pa.Array.from_buffers(pa.binary(), len(one), [
-                    None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(codes))])})
+                    None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(codes))])}
+            if keep_first:
+                text = w.text[s.start[one]]
+                out |= {"first_doc": part.column("doc_id").take(pa.array(text)),
+                        "first_at": pa.array(s.start[one] - w.first[text])}
+            yield pa.RecordBatch.from_pydict(out)
 
     return pack
 
@@ -108,8 +117,15 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each string with repeated windows, one bit for each of its windows."""
+    """For each string with repeated windows, one bit for each of its windows.
+
+    If strings come with their first places, they are returned too, with the bits that hold there: without those windows
+    that occur nowhere before.
+    """
     for table in _whole_buckets(batches):
+        places = "first_doc" in table.column_names
+        if places:
+            table = table.sort_by([("first_doc", "ascending"), ("first_at", "ascending")])
         part = table.combine_chunks().to_batches()[0]
         data, offsets = utf8(part.column("packed"))
         size = np.diff(offsets) // CODE
@@ -118,7 +134,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minimiser = part.column("minimiser").to_numpy().view(np.uint64)
         identity = part.column("identity").to_numpy().view(np.uint64)
         keys = mix(codes.view(np.uint64)[:, 0] ^ np.repeat(mix(minimiser), size))
-        order = np.argsort(keys)
+        order = np.argsort(keys, kind="stable" if places else None)
         keys = keys[order]
         new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         copies = np.repeat(part.column("copies").to_numpy(), size)[order]
@@ -136,13 +152,19 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wide = -(-size[rows] // 8)
         ends = np.cumsum(wide)
         place = np.arange(size[rows].sum()) - np.repeat(np.cumsum(size[rows]) - size[rows], size[rows])
-        spread = np.zeros(ends[-1] * 8, bool)
-        spread[np.repeat((ends - wide) * 8, size[rows]) + place] = bits[np.repeat(first[rows], size[rows]) + place]
-        yield pa.RecordBatch.from_pydict({
-            "minimiser": part.column("minimiser").take(pa.array(rows)),
-            "identity": part.column("identity").take(pa.array(rows)),
-            "bits": pa.Array.from_buffers(pa.binary(), len(rows), [
-                None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32)), pa.py_buffer(np.packbits(spread))])})
+
+        def packed(bits: np.ndarray) -> pa.Array:
+            spread = np.zeros(ends[-1] * 8, bool)
+            spread[np.repeat((ends - wide) * 8, size[rows]) + place] = bits[np.repeat(first[rows], size[rows]) + place]
+            return pa.Array.from_buffers(pa.binary(), len(rows), [
+                None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32)), pa.py_buffer(np.packbits(spread))])
+
+        out = {name: part.column(name).take(pa.array(rows)) for name in ("minimiser", "identity")} | {"bits": packed(bits)}
+        if places:
+            bits[order[new]] = False
+            out |= {name: part.column(name).take(pa.array(rows)) for name in ("first_doc", "first_at")}
+            out["first_bits"] = packed(bits)
+        yield pa.RecordBatch.from_pydict(out)
 
 
 def _located(window: int):
@@ -207,22 +229,28 @@ def _cut(window: int, digest: bool):
     return cut
 
 
-def remove_repeats(documents: DataFrame, window: int = 50, digest: bool = False) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = 50, digest: bool = False,
+                   keep_first: bool = False) -> DataFrame:
     """Remove each word covered by a window of ``window`` words that also starts anywhere else.
 
     ``documents`` has ``doc_id`` (unique) and ``text``; words are separated by spaces and the characters 0x09 to 0x0D
     and compared as they are.  Every occurrence goes, the first one too; overlapping occurrences in one document
-    count.  Returns ``doc_id, n_words, n_removed`` and ``kept_text``, the rest in its own layout, or with ``digest``
+    count.  With ``keep_first`` the occurrence with the smallest ``doc_id`` and position does not count as repeated, so
+    each text stays once.  Returns ``doc_id, n_words, n_removed`` and ``kept_text``, the rest in its own layout, or with ``digest``
     ``kept_sha256``, the SHA-256 of the kept words joined by one space.  NULL and empty texts have no words.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    strings = texts.select("text").mapInArrow(
-        _packed(window), "minimiser long, identity long, copies long, packed binary")
+    first = ", first_doc long, first_at long" if keep_first else ""
+    strings = texts.select("text", *["doc_id"] * keep_first).mapInArrow(
+        _packed(window, keep_first), f"minimiser long, identity long, copies long, packed binary{first}")
     repeated = stored(strings.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(
-        _repeated, "minimiser long, identity long, bits binary"), "repeated-windows")
+        _repeated, f"minimiser long, identity long, bits binary{first}{', first_bits binary' * keep_first}"),
+        "repeated-windows")
     places = texts.mapInArrow(_located(window), "minimiser long, identity long, doc_id long, at long")
+    bits = F.when((F.col("doc_id") == F.col("first_doc")) & (F.col("at") == F.col("first_at")), F.col("first_bits")) \
+        .otherwise(F.col("bits")).alias("bits") if keep_first else F.col("bits")
     found = (places.join(repeated, ["minimiser", "identity"])
-             .groupBy("doc_id").agg(F.collect_list(F.struct("at", "bits")).alias("found")))
+             .groupBy("doc_id").agg(F.collect_list(F.struct("at", bits)).alias("found")))
     kept = "kept_sha256 string" if digest else "kept_text string"
     return texts.join(found, "doc_id", "left").mapInArrow(
         _cut(window, digest), f"doc_id long, n_words long, n_removed long, {kept}")

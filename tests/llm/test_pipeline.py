@@ -18,3 +18,10 @@ def test_stages_keep_columns_and_clean_documents(spark, odd):
         assert stage(spark, before.limit(0), odd).count() == 0
     assert sorted(seen.values(), reverse=True) == list(seen.values())
     assert seen["token encoding"] > 0.8 * spark.read.parquet(os.path.join(odd, "documents.parquet")).count()
+
+
+def test_repeated_text_stays_once(spark):
+    passage = " ".join(f"w{i}" for i in range(80))  # made up for the test
+    docs = spark.createDataFrame([(4, passage), (2, passage), (7, "again and so on " * 40)], "doc_id long, text string")
+    kept = {r.doc_id: r.text.split() for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert kept == {2: passage.split(), 7: "again and so on".split()}

@@ -86,6 +86,19 @@ def test_repeated_passages(documents, texts, nothing):
     assert repeated_passages.remove_repeats(nothing).count() == 0
 
 
+def test_first_occurrence_of_repeated_passages_stays(documents, texts):
+    window, seen = 35, set()
+    kept = {r.doc_id: r for r in repeated_passages.remove_repeats(documents, window, keep_first=True).collect()}
+    for i, w in enumerate(WORD.findall(x or "") for x in texts):
+        cut = set()
+        for j in range(len(w) - window + 1):
+            passage = tuple(w[j:j + window])
+            cut |= set(range(j, j + window)) if passage in seen else set()
+            seen.add(passage)
+        assert WORD.findall(kept[i].kept_text) == [x for k, x in enumerate(w) if k not in cut]
+        assert (kept[i].n_words, kept[i].n_removed) == (len(w), len(cut))
+
+
 def test_benchmark_passages_with_and_without_edits(spark, nothing):
     items = [" ".join(made_up(f"item{i}", 30)) for i in range(20)]
     rng = random.Random(1)
