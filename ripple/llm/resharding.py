@@ -7,7 +7,7 @@ from collections import defaultdict, deque
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ripple.session import stored
+from ripple.session import scratch_path, stored
 from ripple.sources.tables import load
 
 #: Bytes that a document takes besides its text.
@@ -84,6 +84,15 @@ def transfers(classes: list[tuple[int, int, int]], shards: int) -> list[tuple[in
     return blocks
 
 
+def _measured(documents: DataFrame, *more: str) -> DataFrame:
+    """Id, size, checksum and old shard of ``documents``, and the columns ``more``."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"),
+                            (F.octet_length(text) + OVERHEAD).cast("long").alias("size"),
+                            F.crc32(text).alias("text_crc32"),
+                            F.coalesce(F.col("old_shard").cast("int"), F.lit(-1)).alias("old_shard"), *more)
+
+
 def reshard(documents: DataFrame, shards: int) -> DataFrame:
     """Spread ``documents`` (``doc_id, text, old_shard``) over ``shards`` shards of as many rows, give or take one.
 
@@ -91,11 +100,7 @@ def reshard(documents: DataFrame, shards: int) -> DataFrame:
     shard, slot, grown_shard, old_shard``; slots of a shard run from 0 without gaps.  A NULL text counts as empty, a
     NULL old shard as -1.  The driver reads one row per partition and shard and one per shard and size class.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
-                            (F.octet_length(text) + OVERHEAD).cast("long").alias("size"),
-                            F.crc32(text).alias("text_crc32"),
-                            F.coalesce(F.col("old_shard").cast("int"), F.lit(-1)).alias("old_shard"))
+    rows = _measured(documents)
     order = ["old_shard", "size", "doc_id"]
     rows = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)
                   .withColumn("part", F.spark_partition_id()).withColumn("at", F.monotonically_increasing_id()),
@@ -126,12 +131,22 @@ def rewrite_shards(documents: DataFrame, placed: DataFrame, folder: str) -> list
     (documents.drop("old_shard", "shard", "slot")
      .join(placed.filter(F.col("shard").isin(affected)).select("doc_id", "shard", "slot"), "doc_id")
      .repartition("shard", F.floor(F.col("slot") / 100_000)).sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(folder))
+     .write.partitionBy("shard").parquet(folder, compression="zstd"))
     return affected
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Move ``documents`` from shards that each hold whole sources to 40 shards of equal row counts."""
-    documents = load(spark, folder, "documents")
-    source = F.crc32(F.coalesce("source", F.lit("")).cast("binary")) % 40
-    return reshard(documents.select("doc_id", "text", source.cast("int").alias("old_shard")), 40)
+    """Move ``documents`` from shards that each hold whole sources to 40 shards of equal row counts.
+
+    Shards whose rows change are written to a new folder ``shards-*`` under the shared checkpoint folder, and their rows
+    in the result are read from there.
+    """
+    source = (F.crc32(F.coalesce("source", F.lit("")).cast("binary")) % 40).cast("int")
+    documents = load(spark, folder, "documents").withColumn("old_shard", source)
+    placed = reshard(documents, 40)
+    path = scratch_path(spark, "shards")
+    affected = rewrite_shards(documents, placed, path)
+    columns = documents.drop("old_shard", "shard", "slot").schema.add("slot", "long").add("shard", "integer")
+    written = _measured(spark.read.schema(columns).parquet(path).withColumn("old_shard", source), "shard", "slot")
+    return placed.filter(~F.col("shard").isin(affected)).unionByName(
+        written.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})).select(placed.columns)

@@ -1,5 +1,6 @@
 """Text preparation jobs against plain Python versions, other libraries and planted cases.  All texts are made up."""
 
+import glob
 import hashlib
 import math
 import os
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 from ripple.llm import (byte_bpe, decontamination, language_id, main_text, near_duplicates, nearest_vectors,
                         repeated_passages, resharding, text_likelihood, token_counts)
+from ripple.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", "  \n\t", "one", "one", "Two words", "é́ \x1c\x85　 😀 <|endoftext|> it's", "1234 !!"]
@@ -244,6 +246,20 @@ def test_equal_shards_move_few_bytes(spark, documents, nothing, tmp_path):
     assert resharding.reshard(nothing.withColumn("old_shard", documents.key), 6).count() == 0
 
 
+def test_changed_shards_are_written(spark, odd):
+    def folders():
+        return set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/ripple/shards-*"))
+
+    before = folders()
+    rows = resharding.balanced_shards(spark, odd).collect()
+    (folder,) = folders() - before
+    changed = {x for r in rows if r.shard != r.old_shard for x in (r.shard, r.old_shard)}
+    documents = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(odd, "documents.parquet")).collect()}
+    written = {r.doc_id: (r.shard, r.slot, r.text) for r in spark.read.parquet(folder).collect()}
+    assert written == {r.doc_id: (r.shard, r.slot, documents[r.doc_id]) for r in rows if r.shard in changed}
+    assert sorted(r.doc_id for r in rows) == sorted(documents)
+
+
 def test_cheapest_flow_is_found():
     arcs = [("s", "a", 3, 0.0), ("s", "b", 2, 0.0), ("a", "t", 2, 1.0), ("a", "b", 2, 0.5), ("b", "t", 3, 2.0)]
     flow = resharding.min_cost_flow(arcs, "s", "t")
