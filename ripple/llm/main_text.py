@@ -1,7 +1,8 @@
 """Main text of web pages by composite text density.
 
 Each element's density is its characters per tag, lowered by the share of linked text.  The main text is the element
-whose children have the largest sum of densities.
+whose children have the largest sum of densities, with the article around it.  On pages that mark no article, it is also
+what is as dense elsewhere, and the headings.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ _APART_WORDS = frozenset(
     "consent contentinfo cookie cookies dialog disqus footer gdpr header login masthead menu modal nav navbar "
     "navigation newsletter notice notification pager pagination popup promo promotion recommended related replies "
     "search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that say that an article is inside.
 _ARTICLE = frozenset(("article", "main", "h1"))
 
@@ -117,7 +119,8 @@ def _in_order(root: _Element) -> list[_Element]:
     return every
 
 
-def _main(root: _Element) -> _Element:
+def _main(root: _Element) -> list[_Element]:
+    """The elements that make up the main text, in page order."""
     every = _in_order(root)
     for node in reversed(every):
         node.article |= any(x.article for x in node.items if isinstance(x, _Element))
@@ -143,13 +146,45 @@ def _main(root: _Element) -> _Element:
             base = math.log(node.characters / plain * node.link_characters + linked * node.characters + math.e)
             ratio = node.characters / max(node.link_characters, 1) * max(node.tags, 1) / max(node.link_tags, 1)
             node.density = node.characters / max(node.tags, 1) * math.log(max(ratio, 1)) / max(math.log(base), 1)
-    best = max(every, key=lambda node: sum(x.density for x in node.items if isinstance(x, _Element)))
+    sums = {node: sum(x.density for x in node.items if isinstance(x, _Element)) for node in every}
+    best = max(every, key=sums.get)
     # The body's density is the threshold: an article around the best element that reaches it is taken whole.
     path = [best]
     while path[-1].parent is not None and path[-1].tag != "body":
         path.append(path[-1].parent)
     whole = [x for x in path if x.tag in ("article", "main") and x.density >= path[-1].density]
-    return whole[0] if whole else best
+    return whole[:1] or _dense(root, every, sums, best, min(x.density for x in path))
+
+
+def _dense(root: _Element, every: list[_Element], sums: dict[_Element, float], best: _Element,
+           least: float) -> list[_Element]:
+    """``best``, the densest part of each block with a density of ``least`` and more, and the headings of them."""
+    densest, kept = {}, {best}
+    for node in reversed(every):
+        inside = [x for x in node.items if isinstance(x, _Element)]
+        densest[node] = max([node, *(densest[x] for x in inside)], key=lambda x: sums[x] or x.density)
+        if node.tag in _BLOCKS and node.density >= least and node.density > 0:
+            kept.add(densest[node])
+    holds = set(kept)
+    for node in reversed(every):
+        inside = [x for x in node.items if isinstance(x, _Element)]
+        if any(x in holds for x in inside):
+            holds.add(node)
+        # A heading belongs to what follows it; the page's own may stand apart from its text, but is no mere link.
+        follows = False
+        for x in reversed(inside):
+            if x.tag not in _HEADINGS:
+                follows = x in holds
+            elif x.density > 0 and (follows or x.tag == "h1"):
+                kept.add(x)
+    found, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        if node in kept:
+            found.append(node)
+        else:
+            stack.extend(x for x in reversed(node.items) if isinstance(x, _Element))
+    return found
 
 
 def main_text(page: str | None) -> str:
@@ -163,7 +198,7 @@ def main_text(page: str | None) -> str:
             blocks.append(text)
         words.clear()
 
-    stack: list[_Element | str | None] = [_main(_parsed(page))]
+    stack: list[_Element | str | None] = [x for part in reversed(_main(_parsed(page))) for x in (None, part)]
     while stack:
         item = stack.pop()
         if item is None:

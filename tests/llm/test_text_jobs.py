@@ -282,3 +282,15 @@ def test_main_text_without_boilerplate(spark):
     got = {r.page_id: (r.text, r.n_chars) for r in main_text.extract(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0), 4: ("", 0), 5: ("plain", 5), 6: ("deep", 4)}
+
+
+def test_main_text_of_pages_that_mark_no_article():
+    text = [("word%d " % i * 40).strip() for i in range(8)]
+    menu = "<div><a href=x>Home page</a> <a href=y>All of our other pages</a></div>"
+    inner = "".join(f"<p>{x}</p>" for x in text[:5])
+    page = f"<body>{menu}<div><h1>A headline</h1><div>{inner}</div></div><div>(c) us</div></body>"
+    assert main_text.main_text(page) == "\n\n".join(["A headline", *text[:5]])
+    sections = [text[:3], text[3:5], text[5:]]
+    page = "".join(f"<div><h2>Part {i}</h2>{''.join(f'<p>{x}</p>' for x in part)}</div>" for i, part in enumerate(sections))
+    want = [x for i, part in enumerate(sections) for x in (f"Part {i}", *part)]
+    assert main_text.main_text(f"<body>{menu}<div>{page}</div>{menu}</body>") == "\n\n".join(want)
