@@ -1,8 +1,11 @@
 """Encoding and decoding with a sentence-piece BPE vocabulary by a table of distinct words.
 
 The vocabulary marks each space with a character of its own, and no piece goes on past the end of a word.  So a text is
-a row of marked words that are segmented independently: each distinct one of the corpus is segmented once, and texts take
-their ids from the table word by word.
+a row of marked words that are segmented independently.  A table holds each distinct word with its ids, segmented when it
+first occurs, and texts take their ids from the table word by word.
+
+Each worker keeps a table of its own.  One table for the whole corpus would have to be joined to every rare word of every
+text, which moves several times as many bytes as the texts have.
 """
 
 from __future__ import annotations
@@ -10,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import accumulate
@@ -23,16 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripple.llm.texts import slices
-from ripple.session import stored
 from ripple.sources.tables import load
 
 MARK = "▁"
 #: A marked word: the marks before it belong to it, those at the end of a text stand alone.
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-#: Words that make up at least this share of the corpus are sent to all tasks; their letters take no more bytes than this.
-COMMON = 8_000_000
-#: Distinct words that a task counts before it passes them on.
-COUNTED = 200_000
+#: Distinct words that a table holds before it starts afresh.
+REMEMBERED = 1_000_000
 
 
 class Vocabulary(NamedTuple):
@@ -105,82 +104,47 @@ def decode(ids: list[int], bytes_of: list[bytes]) -> str:
     return b"".join(map(bytes_of.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
-def word_table(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct marked word of ``texts`` (``text``) once: ``word, n`` (occurrences) and ``ids``."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[str] = Counter()
+class WordTable(dict):
+    """Ids of each distinct marked word, as the bytes of 32-bit integers.
 
-        def flush() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
-                                             names=["word", "n"])
-            found.clear()
-            return out
+    As a broadcast variable it is loaded once for a Python worker, whose later tasks know the words of earlier ones.
+    """
 
-        for part in slices(batches):
-            for text in part.column("text").to_pylist():
-                found.update(marked_words(text))
-            if len(found) > COUNTED:
-                yield flush()
-        yield flush()
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        super().__init__()
+        self.vocabulary = vocabulary
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [segment(word, shared.value) for word in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))],
-                                             names=["word", "n", "ids"])
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = ids = np.array(segment(word, self.vocabulary), np.int32).tobytes()
+        return ids
 
-    counts = texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return stored(counts.mapInArrow(encode, "word string, n long, ids array<int>"), "word-pieces")
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a text."""
+        return np.frombuffer(b"".join(map(self.__getitem__, marked_words(text))), np.int32)
 
 
-def encode_texts(documents: DataFrame, path: str, with_ids: bool = True, common: int = COMMON) -> DataFrame:
+def encode_texts(documents: DataFrame, path: str, with_ids: bool = True) -> DataFrame:
     """Encode each text of ``documents`` (``doc_id, text``) and decode it again.
 
     ``path`` is a model file that the driver can read.  Returns ``doc_id, n_tokens, ids_sha256`` (of the decimal ids
     joined by commas), ``decoded_sha256`` and, unless left out, ``ids``.  NULL and empty texts have no tokens.  Strings
     of special tokens are ordinary text.  Rows may repeat, with any ``doc_id``.
-
-    Words that are common in the corpus come from a table sent to all tasks, of bounded size; the other words of each
-    text are joined to it first.
     """
-    spark = documents.sparkSession
-    vocabulary = read_vocabulary(path)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
-                             F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
-    table = word_table(texts, vocabulary)
-    letters = table.agg(F.sum(F.col("n") * F.octet_length("word"))).first()[0] or 0
-    often = F.col("n") * common >= letters
-    known = {r.word: np.array(r.ids, np.int32).tobytes() for r in table.filter(often).select("word", "ids").collect()}
-    shared = spark.sparkContext.broadcast((known, vocabulary.bytes_of))
-
-    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value[0]
-        for part in slices(batches):
-            words = [[x for x in set(marked_words(text)) if x not in known] for text in part.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(part.column("row").to_numpy(), [len(x) for x in words])),
-                 pa.array([x for some in words for x in some], pa.string())], names=["row", "word"])
-
-    rare = texts.select("row", "text").mapInArrow(others, "row long, word string").distinct()
-    rare = rare.join(table.filter(~often).select("word", "ids"), "word")
-    rare = stored(rare.groupBy("row").agg(F.collect_list("word").alias("words"), F.collect_list("ids").alias("pieces")),
-                  "rare-word-pieces")
+    shared = documents.sparkSession.sparkContext.broadcast(WordTable(read_vocabulary(path)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, bytes_of = shared.value
+        table = shared.value
+        bytes_of = table.vocabulary.bytes_of
         names = list(map(str, range(len(bytes_of))))
         for part in slices(batches):
             out: dict[str, list] = {"n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
             every = []
-            for text, words, pieces in zip(*(part.column(x).to_pylist() for x in ("text", "words", "pieces"))):
-                own = {w: np.array(ids, np.int32).tobytes() for w, ids in zip(words or (), pieces or ())}
-                found = [known.get(w) or own[w] for w in marked_words(text)]
-                ids = np.frombuffer(b"".join(found), np.int32)
+            for text in part.column("text").to_pylist():
+                ids = table.encode(text or "")
                 listed = ids.tolist()
-                out["n_tokens"].append(len(ids))
+                out["n_tokens"].append(len(listed))
                 out["ids_sha256"].append(hashlib.sha256(",".join(map(names.__getitem__, listed)).encode()).hexdigest())
                 out["decoded_sha256"].append(hashlib.sha256(decode(listed, bytes_of).encode()).hexdigest())
                 if with_ids:
@@ -192,8 +156,9 @@ def encode_texts(documents: DataFrame, path: str, with_ids: bool = True, common:
                 arrays.append(pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int32), *every]))))
             yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", *out, *["ids"] * with_ids])
 
-    return texts.join(rare, "row", "left").select("doc_id", "text", "words", "pieces").mapInArrow(
-        encode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids)
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(encode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+                            + ", ids array<int>" * with_ids)
 
 
 def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

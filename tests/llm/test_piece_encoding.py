@@ -7,6 +7,7 @@ import random
 import pytest
 import sentencepiece
 
+from ripple.llm import piece_encoding
 from ripple.llm.piece_encoding import encode_texts, marked_words, read_vocabulary, segment
 
 ODD = [None, "", " ", "     ", "one", " one", "one  two   three ", "▁marked▁ text", "\x00\r\n\t a", "é́ ﬁ ｆ 　 \x1c\x85",
@@ -25,8 +26,7 @@ def texts():
     return ODD + ["".join(rng.choice(letters) for _ in range(rng.randrange(600))) for _ in range(80)]
 
 
-@pytest.mark.parametrize("common", [8_000_000, 50, 0])
-def test_equals_the_library(spark, texts, path, common):
+def test_equals_the_library(spark, texts, path):
     rows = [(i, x, 1, "extra") for i, x in enumerate(texts)] + [(None, "twice", 1, ""), (None, "twice", 1, "")]
     table = spark.createDataFrame(rows, "doc_id long, text string, ids int, word string").repartition(3)
     model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -35,11 +35,20 @@ def test_equals_the_library(spark, texts, path, common):
         ids = model.encode(text or "")
         digests = [hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), model.decode(ids))]
         want.append((i, len(ids), *digests, ids))
-    got = list(map(tuple, encode_texts(table, path, common=common).collect()))
+    got = list(map(tuple, encode_texts(table, path).collect()))
     assert sorted(got, key=str) == sorted(want, key=str)
     assert encode_texts(table.limit(0), path).count() == 0
 
 
+def test_table_starts_afresh(texts, path, monkeypatch):
+    monkeypatch.setattr(piece_encoding, "REMEMBERED", 3)
+    table = piece_encoding.WordTable(read_vocabulary(path))
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    for text in filter(None, texts):
+        assert table.encode(text).tolist() == model.encode(text)
+        assert len(table) <= 3
+
+
 def test_words_add_up_to_the_text(texts, path):
     vocabulary = read_vocabulary(path)
     for text in filter(None, texts):
