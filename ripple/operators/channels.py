@@ -26,29 +26,39 @@ def follower_counts(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def channel_view(channels: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """One feature row per channel row.
-
-    ``title`` and ``description`` become word counts and ``country`` a
-    not-NULL flag; ``followeeCount`` counts the channel's subscription rows
-    (0 if none) and ``sf_ratio`` is ``subscriberCount / followeeCount`` when it
-    follows anyone, else 0.0.
-    """
-    counts = stored(followee_counts(subscriptions), "followee-counts")
-    joined = channels.join(counts, channels["id"] == counts["subscriberId"], "left")
-    followees = F.coalesce(F.col("followeeCount"), F.lit(0)).cast("bigint")
-    return joined.select(
+def channel_features(channels: DataFrame) -> DataFrame:
+    """What a channel row tells by itself: ``title`` and ``description`` become word counts, ``country`` a not-NULL flag."""
+    return channels.select(
         "id",
         word_count("title").alias("title"),
         word_count("description").alias("description"),
         has_country("country").alias("country"),
         "verified", "likedVideosPlaylistId", "viewCount", "subscriberCount",
         "hiddensubscribercount", "videoCount", "publishedAt",
-        followees.alias("followeeCount"),
-        ratio_or_zero(F.col("subscriberCount"), followees).alias("sf_ratio"),
     )
 
 
+def with_followee_counts(features: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``followeeCount`` (0 if none) from ``counts`` (``subscriberId, followeeCount``) and ``sf_ratio``.
+
+    The counts are written first, so that Spark can split the join on a channel with very many rows.
+    """
+    counts = stored(counts, "followee-counts")
+    followees = F.coalesce(F.col("followeeCount"), F.lit(0)).cast("bigint")
+    return features.join(counts, features["id"] == counts["subscriberId"], "left").select(
+        *features.columns, followees.alias("followeeCount"),
+        ratio_or_zero(F.col("subscriberCount"), followees).alias("sf_ratio"))
+
+
+def channel_view(channels: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """One feature row per channel row.
+
+    Besides ``channel_features``, ``followeeCount`` counts the channel's subscription rows
+    and ``sf_ratio`` is ``subscriberCount / followeeCount`` when it follows anyone, else 0.0.
+    """
+    return with_followee_counts(channel_features(channels), followee_counts(subscriptions))
+
+
 def channel_engagement(channels: DataFrame, subscriptions: DataFrame,
                        comments: DataFrame) -> DataFrame:
     """Per distinct channel: best subscriber count, followees, sf-ratio, comment activity."""

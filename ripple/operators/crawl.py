@@ -134,11 +134,11 @@ def crawl_tables(pages: DataFrame, videos: DataFrame, comments: DataFrame, ledge
     }
 
 
-def route(tables: dict[str, DataFrame], dataset: str, registry: Registry) -> DataFrame:
+def route(tables: dict[str, DataFrame], dataset: str, registry: Registry, payload: str = "json") -> DataFrame:
     """Framed messages of every entity table, each to topic ``<entity>-<dataset>``."""
     out = None
     for entity in ENTITIES:
         if entity in tables:
-            framed = frame_records(tables[entity], entity, dataset, registry)
+            framed = frame_records(tables[entity], entity, dataset, registry, payload)
             out = framed if out is None else out.unionByName(framed)
     return out

@@ -116,6 +116,50 @@ def thread_content_stats(comments: DataFrame, scorer: TextScorer | None = None)
     return stats.withColumn("duration", F.col("lastAt") - F.col("firstAt")).select(*CONTENT_COLUMNS)
 
 
+#: Measures of a comment by the ending of their statistics' names, and the type in which their sums are exact.
+MEASURES = {"text": "decimal(38,0)", "LikeCount": "decimal(38,0)", "Sentiment": "double"}
+#: Columns of ``thread_sums`` and how those of several make one.
+SUMS = {"_scored": F.sum, "firstAt": F.min, "lastAt": F.max, "positiveCount": F.sum, "neutralCount": F.sum,
+        "negativeCount": F.sum} | {f"{start}{measure}": how for measure in MEASURES for start, how in
+                                   (("min", F.min), ("max", F.max), ("sum", F.sum), ("squares", F.sum))}
+
+
+def thread_sums(comments: DataFrame, scorer: TextScorer | None = None) -> DataFrame:
+    """Per thread with a scored comment: counts, extremes, sums and sums of squares behind ``thread_content_stats``.
+
+    Sums of different comments are joined by ``merged_sums``.
+    """
+    scored = with_scores(comments.filter(F.col("parentID").isNotNull()).select(
+        "parentID", "text", "likeCount", "publishedAt"), scorer=scorer)
+    rows = scored.select("parentID", "publishedAt", word_count("text").alias("text"), F.col("likeCount").alias("LikeCount"),
+                         F.col("sentiment").alias("Sentiment"))
+    rows = rows.select(F.inline(F.array(F.struct(*rows.columns)))).filter(F.col("Sentiment").isNotNull())
+    out = [F.count(F.lit(1)).alias("_scored"), F.min("publishedAt").alias("firstAt"), F.max("publishedAt").alias("lastAt")]
+    out += [F.sum(flag).cast("bigint").alias(f"{name}Count") for name, flag in polarity_flags("Sentiment").items()]
+    for name, kind in MEASURES.items():
+        value = F.col(name).cast("decimal(19,0)" if kind != "double" else kind)
+        out += [F.min(name).alias(f"min{name}"), F.max(name).alias(f"max{name}"), F.sum(value).cast(kind).alias(f"sum{name}"),
+                F.sum(value * value).cast(kind).alias(f"squares{name}")]
+    return rows.groupBy("parentID").agg(*out)
+
+
+def merged_sums(sums: DataFrame) -> DataFrame:
+    """One row per thread from several of ``thread_sums``."""
+    return sums.groupBy("parentID").agg(*(how(name).cast(sums.schema[name].dataType).alias(name)
+                                          for name, how in SUMS.items()))
+
+
+def content_stats_of(sums: DataFrame) -> DataFrame:
+    """``thread_content_stats`` from merged sums."""
+    n = F.col("_scored")
+    for name in MEASURES:
+        total, squares = F.col(f"sum{name}"), F.col(f"squares{name}")
+        spread = F.greatest((n * squares - total * total).cast("double"), F.lit(0.0))
+        sums = sums.withColumns({f"avg{name}": total.cast("double") / n,
+                                 f"std{name}": F.sqrt(F.try_divide(spread, n.cast("double") * (n - 1)))})
+    return sums.withColumn("duration", F.col("lastAt") - F.col("firstAt")).select(*CONTENT_COLUMNS)
+
+
 def thread_view(comments: DataFrame, scorer: TextScorer | None = None,
                 include_subtotal: bool = True, per_comment: bool = True) -> DataFrame:
     """Per-thread text, like, sentiment, span and daily-activity statistics.
@@ -130,14 +174,20 @@ def thread_view(comments: DataFrame, scorer: TextScorer | None = None,
     partition, or broadcast the statistics when they are measured small.
     """
     content = thread_content_stats(comments, scorer)
-    daily = daily_reply_stats(comments, include_subtotal)
-    stats = content.join(daily, "parentID")
-    stats = stats.select(*CONTENT_COLUMNS, *DAILY_COLUMNS)
-    if not per_comment:
-        return stats
+    if per_comment:
+        return on_each_comment(content, comments, include_subtotal)
+    return _with_daily_stats(content, comments, include_subtotal)
+
+
+def _with_daily_stats(content: DataFrame, comments: DataFrame, include_subtotal: bool) -> DataFrame:
+    return content.join(daily_reply_stats(comments, include_subtotal), "parentID").select(*CONTENT_COLUMNS, *DAILY_COLUMNS)
+
+
+def on_each_comment(content: DataFrame, comments: DataFrame, include_subtotal: bool = True) -> DataFrame:
+    """Add daily statistics to each thread's content statistics and repeat them on its comment rows."""
     members = comments.filter(F.col("parentID").isNotNull()).select(
         "parentID", "videoId", "authorChannelId")
-    return stored(stats, "thread-statistics").join(members, "parentID")
+    return stored(_with_daily_stats(content, comments, include_subtotal), "thread-statistics").join(members, "parentID")
 
 
 def thread_summary(comments: DataFrame, scorer: TextScorer | None = None) -> DataFrame:

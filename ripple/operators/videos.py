@@ -26,18 +26,10 @@ def thread_counts(comments: DataFrame) -> DataFrame:
             .groupBy("videoId").agg(F.count(F.lit(1)).alias("threadCount")))
 
 
-def video_view(videos: DataFrame, comments: DataFrame) -> DataFrame:
-    """One feature row per video row.
-
-    ``title`` and ``description`` become word counts and ``tags`` its size;
-    ``link`` flags an ``https`` link in the description; ``threadCount``
-    counts root comments (0 if none) and ``ct_ratio`` is
-    ``threadCount / commentCount`` when there are threads, else 0.0.
-    """
-    counts = thread_counts(comments)
-    joined = videos.join(counts, videos["id"] == counts["videoId"], "left")
-    threads = F.coalesce(F.col("threadCount"), F.lit(0)).cast("bigint")
-    return joined.select(
+def video_features(videos: DataFrame) -> DataFrame:
+    """What a video row tells by itself: ``title`` and ``description`` become word counts and ``tags`` its size;
+    ``link`` flags an ``https`` link in the description."""
+    return videos.select(
         "id", "channelId",
         word_count("title").alias("title"),
         word_count("description").alias("description"),
@@ -46,11 +38,26 @@ def video_view(videos: DataFrame, comments: DataFrame) -> DataFrame:
         "viewCount", "likeCount", "dislikeCount", "commentCount", "disabledComments",
         "defaultAudioLanguage", "defaultLanguage", "publishedAt",
         has_link("description").alias("link"),
-        threads.alias("threadCount"),
-        ratio_or_zero(threads, F.col("commentCount"), guard=threads).alias("ct_ratio"),
     )
 
 
+def with_thread_counts(features: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``threadCount`` (0 if none) from ``counts`` (``videoId, threadCount``) and ``ct_ratio``."""
+    threads = F.coalesce(F.col("threadCount"), F.lit(0)).cast("bigint")
+    return features.join(counts, features["id"] == counts["videoId"], "left").select(
+        *features.columns, threads.alias("threadCount"),
+        ratio_or_zero(threads, F.col("commentCount"), guard=threads).alias("ct_ratio"))
+
+
+def video_view(videos: DataFrame, comments: DataFrame) -> DataFrame:
+    """One feature row per video row.
+
+    Besides ``video_features``, ``threadCount`` counts root comments and
+    ``ct_ratio`` is ``threadCount / commentCount`` when there are threads, else 0.0.
+    """
+    return with_thread_counts(video_features(videos), thread_counts(comments))
+
+
 def video_sentiment(videos: DataFrame, comments: DataFrame,
                     scorer: TextScorer | None = None) -> DataFrame:
     """Per distinct video id: comment, scored and polarity counts, mean sentiment.

@@ -69,7 +69,7 @@ def test_video_view_stream_starts_with_either_kind(spark, odd, tmp_path, order):
     for topic in order:
         _land(spark, odd, land, topic)
         jobs.video_view_stream(read_landing(spark, land), registry, out, f"{out}/_checkpoint").awaitTermination()
-    got = jobs.current_view(spark, out, "id", jobs.VIDEO_VIEW_COLUMNS)
+    got = jobs.current_video_view(spark, out)
     want, _ = msg.decode_topic(spark.read.parquet(land).dropDuplicates(msg.MESSAGE_KEY), registry, "video")
     assert got.count() == want.count() > 0
 
