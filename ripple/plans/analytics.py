@@ -30,7 +30,7 @@ from ripple.plans.scoring_sql import (
 from ripple.schemas import VIDEO_DDL, columns
 from ripple.session import scratch_path
 from ripple.sources.sinks import export_csv as write_csv
-from ripple.sources.sinks import read_csv, read_merged_files, read_version, write_version
+from ripple.sources.sinks import VersionedTable, read_csv
 from ripple.sources.tables import load
 
 # Number of largest threads kept per video by ``top_threads_per_video``.
@@ -396,15 +396,16 @@ def _snapshot_job(spark: SparkSession, folder: str, table: str, entity: str,
         *columns(entity), F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_modification_time").alias("_written"))
     files = rows.select("_path", "_written").distinct()
-    snapshot = read_version(spark, path)
+    table = VersionedTable(spark, path)
+    snapshot = table.read()
     if snapshot is None:
-        return write_version(snapshot_ops.compact(rows, entity), path, files)
-    merged = read_merged_files(spark, path)
+        return table.write(snapshot_ops.compact(rows, entity), files)
+    merged = table.read_merged_files()
     new = files.join(merged, ["_path", "_written"], "left_anti")
     if new.isEmpty():
         return snapshot
     batch = rows.join(merged, ["_path", "_written"], "left_anti")
-    return write_version(snapshot_ops.upsert(snapshot, batch, entity), path, merged.unionByName(new))
+    return table.write(snapshot_ops.upsert(snapshot, batch, entity), merged.unionByName(new))
 
 
 def comment_snapshot(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

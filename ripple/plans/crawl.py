@@ -7,6 +7,8 @@ already-published ids and recording newly published ones.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ripple.plans.scoring_sql import scored_comments_cte
 from ripple.session import scratch_path, stored
 from ripple.sources.messages import Registry
 from ripple.sources.pages import page_items as flatten_pages
-from ripple.sources.sinks import read_version, write_table, write_version
+from ripple.sources.sinks import VersionedTable, write_table
 from ripple.sources.tables import load
 
 # Parameters of the registered crawl jobs.
@@ -345,17 +347,22 @@ def record_seen(spark: SparkSession, folder: str, dataset: str = DATASET,
                 output: str | None = None) -> DataFrame:
     """The seen ledger with this crawl's videos, comments and channels added.
 
-    The entity tables are written first, so a failed run can be repeated.  The ledger at ``output`` then moves to its
-    next version in one step; the first version starts from the table ``seen_ledger``.
+    The entity tables are written first, to ``<output>/_tables-...``, so a failed run can be repeated.  The ledger at
+    ``output`` then moves to its next version in one step; the first version starts from the table ``seen_ledger``.  If
+    another run changed the ledger meanwhile, RuntimeError is raised and nothing is lost.
     """
     pages = _pages(spark, folder)
     path = output or scratch_path(spark, "seen_ledger")
-    old = read_version(spark, path)
-    entities = [stored(df.select("id"), f"{name}-ids") for name, df in (
-        ("video", ingest.video_details(pages)), ("comment", ingest.thread_comments(pages)),
-        ("channel", ingest.channel_profiles(pages)))]
-    return write_version(crawl_ops.record_seen(
-        load(spark, folder, "seen_ledger") if old is None else old, dataset, *entities), path)
+    ledger = VersionedTable(spark, path)
+    old = ledger.read()
+    tables = f"{path}/_tables-{uuid.uuid4().hex}"
+    entities = {"video": ingest.video_details(pages), "comment": ingest.thread_comments(pages),
+                "channel": ingest.channel_profiles(pages)}
+    for entity, rows in entities.items():
+        write_table(rows, f"{tables}/{entity}")
+    return ledger.write(crawl_ops.record_seen(
+        load(spark, folder, "seen_ledger") if old is None else old, dataset,
+        *(spark.read.parquet(f"{tables}/{entity}") for entity in entities)))
 
 
 RECORD_SEEN_SQL = f"""
