@@ -67,23 +67,26 @@ def pages_for_keys(pages: DataFrame, keys: DataFrame, kinds: Iterable[str]) -> D
     return pages.filter(F.col("kind").isin(list(kinds))).join(keys.select("requestKey"), "requestKey", "left_semi")
 
 
-def extract_entity(pages: DataFrame, entity: str, keys: DataFrame) -> DataFrame:
+def extract_entity(pages: DataFrame, entity: str, keys: DataFrame, limit: int | None = None) -> DataFrame:
     """One entity's rows for the given request keys (video ids or channel ids).
 
     ``video`` and ``comment`` take video ids; the others channel ids.  For
-    comments, the reply pages the kept threads need are included.
+    comments, the reply pages the kept threads need are included.  ``limit``
+    keeps the first threads of each video, or the first subscriptions or likes
+    of each user, in response order; videos and channels have one row per key.
     """
     if entity == "video":
         return ingest.video_details(pages_for_keys(pages, keys, ["videos"]))
     if entity == "comment":
         threads = pages_for_keys(pages, keys, ["commentThreads"])
-        return ingest.thread_comments(threads.unionByName(pages.filter(F.col("kind") == "comments")))
+        return ingest.thread_comments(threads.unionByName(pages.filter(F.col("kind") == "comments")), limit)
     if entity == "channel":
         return ingest.channel_profiles(pages_for_keys(pages, keys, ["channels"]))
     if entity == "subscription":
-        return ingest.resolve_subscriptions(pages_for_keys(pages, keys, ["subscriptions", "activities"]))
+        return ingest.resolve_subscriptions(pages_for_keys(pages, keys, ["subscriptions", "activities"]), limit)
     if entity == "like":
-        return ingest.like_activities(pages_for_keys(pages, keys, ["activities"]))
+        activities = pages_for_keys(pages, keys, ["activities"])
+        return ingest.like_activities(activities) if limit is None else ingest.first_likes_per_user(activities, limit).drop("rank")
     raise ValueError(f"unknown entity {entity}")
 
 

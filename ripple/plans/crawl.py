@@ -379,17 +379,18 @@ SELECT 'channel-{DATASET}', id FROM channel_rows
 
 def extract_entity(spark: SparkSession, folder: str, entity: str = "channel",
                    keys: DataFrame | None = None, dataset: str = DATASET,
-                   topic_output: str | None = None) -> DataFrame:
+                   topic_output: str | None = None, limit: int | None = None) -> DataFrame:
     """One entity for the given request keys, published to its dataset topic.
 
     By default the keys are the crawl's commenters and the entity is their
     channel.  The framed messages are written to ``topic_output`` (a
-    Parquet landing of the topic); the entity rows are returned.
+    Parquet landing of the topic); the entity rows are returned.  ``limit``
+    keeps the first threads per video, or subscriptions or likes per user.
     """
     pages = _pages(spark, folder)
     if keys is None:
         keys = ingest.commenters(ingest.thread_comments(pages)).select(F.col("id").alias("requestKey"))
-    rows = crawl_ops.extract_entity(pages, entity, keys)
+    rows = crawl_ops.extract_entity(pages, entity, keys, limit)
     registry = Registry.from_table(load(spark, folder, "schema_versions"))
     path = topic_output or scratch_path(spark, f"{entity}-{dataset}-messages")
     write_table(crawl_ops.route({entity: rows}, dataset, registry), path)

@@ -11,7 +11,7 @@ from ripple.operators.snapshots import compact
 from ripple.plans import analytics, crawl, views
 from ripple.schemas import MESSAGE_DDL
 from ripple.sources import messages as msg
-from ripple.sources.sinks import export_csv, preview, read_csv
+from ripple.sources.sinks import VersionedTable, export_csv, preview, read_csv
 from ripple.streaming import jobs
 from ripple.streaming.sources import once_per_offset, read_landing
 
@@ -86,7 +86,8 @@ def test_second_crawl_with_the_new_ledger_publishes_nothing(spark, sf_small, tmp
     fresh = ledger.join(comments, "id", "left_anti").filter(f"id != '{video}'").select("namespace", "id")
     third = crawl.extract_dataset(spark, sf_small, output=str(tmp_path / "c"), ledger=fresh)
     rows = {r.table: r.rows for r in third.collect()}
-    assert rows["comment"] == comments.distinct().count() or rows["comment"] > 0
+    landed = spark.read.parquet(str(tmp_path / "a/comment")).filter(f"videoId = '{video}'")
+    assert rows["comment"] == landed.count() > 0
     assert rows["channel"] == rows["subscription"] == rows["like"] == 0
 
 
@@ -96,6 +97,42 @@ def test_ledger_and_snapshot_move_to_their_next_version(spark, sf_small, tmp_pat
     assert sorted(crawl.record_seen(spark, sf_small, output=ledger).collect()) == sorted(first)
 
 
+def test_of_two_runs_that_meet_one_raises(spark, tmp_path):
+    root = str(tmp_path / "table")
+    VersionedTable(spark, root).write(spark.range(3))
+    first, second, third = (VersionedTable(spark, root) for _ in range(3))
+    second.write(second.read().union(spark.range(10, 11)))
+    with pytest.raises(RuntimeError):
+        first.write(first.read().union(spark.range(20, 21)))
+    VersionedTable(spark, root).write(VersionedTable(spark, root).read())
+    with pytest.raises(RuntimeError):
+        third.write(third.read())
+    assert sorted(r.id for r in VersionedTable(spark, root).read().collect()) == [0, 1, 2, 10]
+    (tmp_path / "table/_claim-4").touch()  # left by a writer that was lost before its rows appeared
+    after = VersionedTable(spark, root)
+    after.write(after.read().union(spark.range(30, 31)))
+    assert VersionedTable(spark, root).read().count() == 5
+
+
+@pytest.mark.parametrize(("entity", "kind", "key"), [
+    ("video", "videos", "id"), ("comment", "commentThreads", "videoId"), ("channel", "channels", "id"),
+    ("subscription", "subscriptions", "subscriberId"), ("like", "activities", "userId")])
+def test_single_entity_extraction(spark, sf_small, tmp_path, entity, kind, key):
+    whole = {"video": crawl.video_details, "comment": crawl.thread_comments, "channel": crawl.channel_profiles,
+             "subscription": crawl.resolve_subscriptions, "like": crawl.like_activities}[entity](spark, sf_small)
+    pages = spark.read.parquet(f"{sf_small}/response_pages.parquet").filter(f"kind = '{kind}'")
+    keys = [r.requestKey for r in pages.select("requestKey").distinct().orderBy("requestKey").limit(8).collect()]
+    given = spark.createDataFrame([(k,) for k in keys], "requestKey string")
+    got = crawl.extract_entity(spark, sf_small, entity, given, topic_output=str(tmp_path / "messages"))
+    want = whole.filter(whole[key].isin(keys))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert spark.read.parquet(str(tmp_path / "messages")).count() == got.count() > 0
+    if entity in ("comment", "subscription", "like"):
+        few = crawl.extract_entity(spark, sf_small, entity, given, topic_output=str(tmp_path / "few"), limit=1)
+        few = few.filter("parentID = id") if entity == "comment" else few
+        assert 0 < few.groupBy(key).count().agg({"count": "max"}).first()[0] <= 1
+
+
 def test_snapshot_merges_each_file_once(spark, odd, tmp_path):
     rows = spark.read.parquet(f"{odd}/videos.parquet")
     archive, snapshot = str(tmp_path / "archive"), str(tmp_path / "snapshot")
