@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ripple.operators import ingest
 from ripple.sources.messages import Registry, frame_records
+from ripple.sources.pages import PAGE_KEY, latest_pages
 
 ENTITIES = ("video", "comment", "channel", "subscription", "like")
 
@@ -90,6 +91,30 @@ def extract_entity(pages: DataFrame, entity: str, keys: DataFrame, limit: int |
     raise ValueError(f"unknown entity {entity}")
 
 
+def crawl_gaps(pages: DataFrame) -> DataFrame:
+    """Pages that a further run has to fetch: ``kind, requestKey, pageNo, reason, error``.
+
+    ``failed`` pages have no body in their latest fetch.  ``missing`` ones were never fetched although landed pages call
+    for them: the page after one that names a next one, details and threads of the videos found, replies of threads that
+    hold only some of theirs, and the channel, subscriptions and activities of commenters.
+    """
+    latest = latest_pages(pages)
+    failed = latest.filter(F.col("body").isNull()).select(*PAGE_KEY, F.lit("failed").alias("reason"), "error")
+
+    def first_pages(keys: DataFrame, column: str, *kinds: str) -> DataFrame:
+        key = keys.select(F.col(column).alias("requestKey")).filter(F.col("requestKey").isNotNull()).distinct()
+        return key.select(F.explode(F.array(*map(F.lit, kinds))).alias("kind"), "requestKey", F.lit(0).alias("pageNo"))
+
+    following = latest.filter(F.get_json_object("body", "$.nextPageToken").isNotNull()).select(
+        "kind", "requestKey", (F.col("pageNo") + 1).cast("int").alias("pageNo"))
+    called = (following.unionByName(first_pages(ingest.search_videos(pages), "id", "videos", "commentThreads"))
+              .unionByName(first_pages(ingest.partial_threads(pages), "rootId", "comments"))
+              .unionByName(first_pages(ingest.commenters(ingest.thread_comments(pages)), "id",
+                                       "channels", "subscriptions", "activities")))
+    missing = called.distinct().join(pages.select(*PAGE_KEY).distinct(), PAGE_KEY, "left_anti")
+    return failed.unionByName(missing.select(*PAGE_KEY, F.lit("missing").alias("reason"), F.lit(None).cast("string").alias("error")))
+
+
 def wanted_videos(pages: DataFrame, ledger: DataFrame | None, dataset: str, query: str | None = None,
                   max_videos: int | None = None) -> DataFrame:
     """Videos that a crawl has to fetch, in column ``requestKey``.

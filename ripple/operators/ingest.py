@@ -154,30 +154,44 @@ def thread_items(pages: DataFrame, max_threads: int | None = None) -> DataFrame:
     return items
 
 
-def thread_comments(pages: DataFrame, max_threads: int | None = None) -> DataFrame:
-    """Comment records from thread pages: each root and its replies.
+# Threads whose page holds only some of their replies.
+_PARTIAL = "total > 0 and size(inline) != total"
 
-    A thread with no replies gives its root only; complete inline replies are
-    used as they are; otherwise the replies are all items of the fetched
-    reply pages keyed by the root id (none if those failed).  Replies take
-    the root's video and the root's id as parent.  ``max_threads`` keeps the
-    first threads of each video in response order, with all their replies.
-    """
+
+def _threads(pages: DataFrame, max_threads: int | None = None) -> DataFrame:
+    """Each thread's root item, video, number of replies and the replies on its own page."""
     threads = thread_items(pages, max_threads)
     top = F.col("item.snippet.topLevelComment")
-    t = threads.select(
+    return threads.select(
         top.alias("top"),
         F.coalesce(top.snippet.videoId, F.col("item.snippet.videoId")).alias("videoId"),
         F.coalesce(F.col("item.snippet.totalReplyCount").try_cast("bigint"), F.lit(0)).alias("total"),
         F.coalesce(F.col("item.replies.comments"),
                    F.array().cast(f"array<struct<id: string, snippet: {COMMENT_SNIPPET}>>")).alias("inline"),
     ).withColumn("rootId", F.col("top.id"))
+
+
+def partial_threads(pages: DataFrame) -> DataFrame:
+    """Roots whose replies have to be fetched separately: ``videoId, rootId``."""
+    return _threads(pages).filter(_PARTIAL).select("videoId", "rootId")
+
+
+def thread_comments(pages: DataFrame, max_threads: int | None = None) -> DataFrame:
+    """Comment records from thread pages: each root and its replies.
+
+    A thread with no replies gives its root only; complete inline replies are
+    used as they are; otherwise the replies are all items of the fetched
+    reply pages keyed by the root id (none if those failed).  Replies take
+    the root's video and the root's id as parent.  ``max_threads`` keeps the
+    first threads of each video in response order, with all their replies.
+    """
+    t = _threads(pages, max_threads)
     # Roots and complete inline replies come from one pass over the pages.
     complete = (F.col("total") > 0) & (F.size("inline") == F.col("total"))
     landed = F.concat(F.array("top"), F.when(complete, F.col("inline")).otherwise(F.slice("inline", 1, 0)))
     landed = t.select("videoId", "rootId", F.explode(landed).alias("r")) \
         .select(*_comment(F.col("r"), F.col("videoId"), F.col("rootId")))
-    partial = t.filter((F.col("total") > 0) & (F.size("inline") != F.col("total"))).select("videoId", "rootId")
+    partial = t.filter(_PARTIAL).select("videoId", "rootId")
     fetched = fetched_reply_items(pages).select(F.col("requestKey").alias("rootId"), F.col("item").alias("r"))
     completed = partial.join(fetched, "rootId").select(*_comment(F.col("r"), F.col("videoId"), F.col("rootId")))
     return landed.unionByName(completed)

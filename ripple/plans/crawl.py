@@ -446,6 +446,26 @@ SELECT topic, messages FROM counts WHERE messages > 0
 """
 
 
+def crawl_gaps(spark: SparkSession, folder: str, table: str = "partial_crawl") -> DataFrame:
+    """The requests of an interrupted crawl, landed in ``table``, that failed or were never made."""
+    return crawl_ops.crawl_gaps(load(spark, folder, table))
+
+
+CRAWL_GAPS_SQL = f"""
+WITH response_pages AS (SELECT * FROM partial_crawl), {_ITEMS}, {_thread_comments_cte(None)}, {_AUTHORS},
+called AS (
+  SELECT kind, requestKey, (pageNo + 1)::INTEGER AS pageNo FROM latest WHERE body->>'$.nextPageToken' IS NOT NULL
+  UNION SELECT unnest(['videos', 'commentThreads']), item->>'$.id.videoId', 0 FROM items
+        WHERE kind = 'search' AND item->>'$.id.videoId' IS NOT NULL
+  UNION SELECT 'comments', top->>'$.id', 0 FROM threads WHERE total > 0 AND n_inline <> total
+  UNION SELECT unnest(['channels', 'subscriptions', 'activities']), id, 0 FROM authors)
+SELECT kind, requestKey, pageNo, 'failed' AS reason, error FROM latest WHERE body IS NULL
+UNION ALL
+SELECT kind, requestKey, pageNo, 'missing', NULL FROM called
+WHERE (kind, requestKey, pageNo) NOT IN (SELECT kind, requestKey, pageNo FROM latest)
+"""
+
+
 def query_response(spark: SparkSession, folder: str) -> DataFrame:
     """Daily comments, commenters and mood under all videos that each search query found."""
     return ingest.query_response(_pages(spark, folder))

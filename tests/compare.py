@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["comments", "videos", "channels", "subscriptions", "likes", "topic_messages",
-          "seen_ledger", "response_pages", "schema_versions"]
+          "seen_ledger", "response_pages", "schema_versions", "partial_crawl"]
 
 
 def data_dir(name: str) -> str:

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from ripple.plans import analytics, crawl, topics, views
+from ripple.plans import analytics, audience, crawl, topics, views
 from tests.compare import assert_same, duckdb_rows
 
 JOBS = [
@@ -24,7 +24,9 @@ JOBS = [
         "fetched_replies", "channel_profiles", "subscription_edges", "activity_subscriptions",
         "like_activities", "first_likes_per_user", "resolve_subscriptions", "commenter_profiles",
         "commenter_edges", "unseen_videos", "unseen_commenters", "record_seen", "extract_entity",
-        "route_tables", "query_response"]
+        "route_tables", "query_response", "crawl_gaps"]
+] + [
+    (audience, n) for n in ["channel_audience_overlap", "commenter_retention", "talking_points"]
 ] + [
     (topics, n) for n in [
         "message_validation", "archive_comment_topic", "archive_video_topic", "archive_edge_topics",
