@@ -23,6 +23,8 @@ Q = 12
 EDITS = 0.07
 #: Shorter passages say nothing about where a text comes from and are not searched for.
 SHORTEST = 40
+#: Characters of passages, or places in their bands, that are aligned together.
+PAIRED = 1_000_000
 #: Characters of passages that are sent to every task at once; more passages are searched for in several scans.
 BLOCK_CHARACTERS = 16_000_000
 _FILTER_BITS = 22
@@ -62,24 +64,36 @@ class _Passages(NamedTuple):
                    order - begins[item[order]], some)
 
 
-def edits(passage: np.ndarray, region: np.ndarray, diagonal: int, width: int) -> int:
-    """Fewest edits that turn ``passage`` into some part of ``region``, on diagonals up to ``width`` off.
+def edits(points: np.ndarray, low: np.ndarray, high: np.ndarray, begin: np.ndarray, passages: np.ndarray,
+          length: np.ndarray, most: int) -> np.ndarray:
+    """Fewest edits that turn each of ``passages`` into a part of its region of ``points``, from ``low`` to ``high``.
 
-    ``diagonal`` is where in ``region`` the passage would begin.  Returns a number over ``width`` if none is found.
+    Passages are rows of ``length`` characters; ``begin`` is where each would begin in ``points``.  Parts are looked for on
+    diagonals up to ``2 * most + 1`` off.  All pairs are aligned together, and a pair is given up once it needs more than
+    ``most`` edits; it then gets ``most + 1``.
     """
-    span = 2 * width + 1
-    far = np.int64(len(passage) + len(region) + 1)
-    padded = np.full(len(passage) + len(region) + 2 * span + abs(diagonal), -1, np.int64)
-    shift = span + max(0, -diagonal)
-    padded[shift:shift + len(region)] = region
-    at = shift + diagonal - width
-    step = np.arange(span)
-    row = np.zeros(span, np.int64)  # the part may begin anywhere in the band
-    for i, point in enumerate(passage):
-        change = row + (padded[at + i:at + i + span] != point)
-        change[:-1] = np.minimum(change[:-1], row[1:] + 1)
-        row = np.minimum.accumulate(change - step) + step
-    return int(min(row.min(), far))
+    width = 2 * most + 1
+    step = np.arange(2 * width + 1, dtype=np.int32)
+    low, high, begin = (x.astype(np.int32)[:, None] for x in (low, high, begin))
+    fewest = np.full(len(length), most + 1)
+    pair = np.argsort(-length, kind="stable")
+    row = np.zeros((len(pair), len(step)), np.int32)  # the part may begin anywhere in the band
+    for i in range(int(length.max(initial=0)) + 1):
+        going = int(np.searchsorted(-length[pair], -i, "left"))  # the first so many are longer than i
+        if going < len(pair) or i % 8 == 0:
+            least = row.min(1)
+            fewest[pair[going:]] = np.minimum(least[going:], most + 1)
+            left = np.flatnonzero(least[:going] <= most)
+            pair, row = pair[left], row[left]
+        if not len(pair):
+            break
+        at = begin[pair] + np.int32(i - width) + step
+        inside = (at >= low[pair]) & (at < high[pair])
+        other = ~inside | (points[np.clip(at, 0, len(points) - 1)] != passages[pair, i, None])
+        change = row + other
+        change[:, :-1] = np.minimum(change[:, :-1], row[:, 1:] + 1)
+        row = np.minimum.accumulate(change - step, axis=1) + step
+    return fewest
 
 
 def _found(part: pa.RecordBatch, passages: _Passages) -> Iterator[tuple[int, int, int]]:
@@ -106,29 +120,33 @@ def _found(part: pa.RecordBatch, passages: _Passages) -> Iterator[tuple[int, int
     _, first, count = np.unique(keys, axis=0, return_index=True, return_counts=True)
     need = length - Q + 1 - budget * Q
     best: dict[tuple[int, int], int] = {}
-    for i in first[count >= need[keys[first, 1]]]:
-        t, p, b = (int(x) for x in keys[i])
-        k = int(budget[p])
-        if best.get((t, p), k + 1) == 0:
-            continue
-        begin = b * (k + 1) + k  # the middle of the band
-        low, high = max(int(offsets[t]), begin - 2 * k - 2), min(int(offsets[t + 1]), begin + int(length[p]) + 2 * k + 2)
-        changed = edits(passages.points[passages.begins[p]:passages.begins[p + 1]], points[low:high], begin - low, 2 * k + 1)
-        if changed <= k:
-            best[t, p] = min(changed, best.get((t, p), changed))
+    met = keys[first[count >= need[keys[first, 1]]]]
+    for k in np.unique(budget[met[:, 1]]):
+        alike = met[budget[met[:, 1]] == k]
+        longest = int(length[alike[:, 1]].max())
+        for some in np.array_split(alike, len(alike) * max(4 * k + 3, longest) // PAIRED + 1):
+            t, p, b = some.T
+            begin = b * (k + 1) + k  # the middle of the band
+            low = np.maximum(offsets[t], begin - 2 * k - 2)
+            high = np.minimum(offsets[t + 1], begin + length[p] + 2 * k + 2)
+            place = np.minimum(passages.begins[p, None] + np.arange(longest), len(passages.points) - 1)
+            changed = edits(points, low, high, begin, passages.points[place], length[p], int(k))
+            for pair in np.flatnonzero(changed <= k):
+                both = int(t[pair]), int(p[pair])
+                best[both] = min(int(changed[pair]), best.get(both, int(k)))
     for (t, p), changed in best.items():
         yield t, int(passages.ids[p]), changed
 
 
-def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def benchmark_passages(documents: DataFrame, benchmark: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     """Passages of ``benchmark`` (``item_id, text``) that occur in ``documents`` (``doc_id, text``).
 
     Returns one row per pair: ``doc_id, item_id, edits``.  A passage occurs in a text if at most ``EDITS`` of its
     characters have to be changed, added or left out, with case and the kind and amount of white space ignored.
-    Passages under ``SHORTEST`` characters are not searched for.  NULL and empty texts match nothing.
+    Passages under ``shortest`` characters are not searched for, as they also occur by chance.  NULL and empty texts match nothing.
     """
     items = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-             .filter(F.length(F.trim("text")) >= SHORTEST).distinct())
+             .filter(F.length(F.trim("text")) >= shortest).distinct())
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_CHARACTERS)
     spark = documents.sparkSession

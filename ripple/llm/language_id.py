@@ -67,8 +67,8 @@ def fit(labelled: DataFrame, seed: int = 7) -> Model:
     """
     rows = labelled.count()
     if rows > TRAINING_DOCUMENTS:
-        chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000))
-        labelled = labelled.filter(chance < int(1e6 * TRAINING_DOCUMENTS / rows))
+        chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
+        labelled = labelled.filter(chance < 2**63 * TRAINING_DOCUMENTS // rows)
     sums: dict[str, np.ndarray] = {}
     texts: dict[str, int] = {}
     for row in (labelled.select("text", "lang").repartition(16)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,12 +36,19 @@ _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td
          "th": ("td", "th"), "option": ("option",)}
 _HOLDERS = frozenset("ul ol menu dl table tbody thead tfoot select td th".split())
 #: Elements, and words in the class, id or role of elements, that are not part of an article.
-_APART = frozenset("nav footer aside form button dialog menu label input object canvas".split())
+_APART = frozenset("nav footer aside form button dialog menu input canvas".split())
 _APART_WORDS = frozenset(
     "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies dialog disqus footer gdpr header login masthead menu modal nav navbar "
     "navigation newsletter notice notification pager pagination popup promo promotion recommended related replies "
     "search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+#: Words that may stand beside those in such a name; with any other word (share-price) it names a subject.
+_PLACE_WORDS = frozenset(
+    "area articles bar block bottom box btn button buttons card cards center col column container content custom dropdown "
+    "element entry field fixed foot footer form global group head header icon icons id inner input item items js left "
+    "letter link links list lists main media mobile module more news outer overlay page panel plugin post posts primary "
+    "right row section secondary site slot small sticky stories sub tabs text title top unit up ups view wrap wrapper "
+    "zone".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that say that an article is inside.
 _ARTICLE = frozenset(("article", "main", "h1"))
@@ -57,6 +65,12 @@ class _Element:
         self.density = 0.0
 
 
+def _names_apart(name: str) -> bool:
+    """Whether a class, id or role says that its element is not part of an article."""
+    words = {x.lower() for x in _WORD.findall(name)}
+    return not words.isdisjoint(_APART_WORDS) and words <= _APART_WORDS | _PLACE_WORDS
+
+
 def _is_apart(tag: str, more: str) -> bool:
     if tag in _APART or tag == "header":
         return True
@@ -66,7 +80,7 @@ def _is_apart(tag: str, more: str) -> bool:
         name = name.lower()
         if name == "hidden" or name == "aria-hidden" and "true" in value:
             return True
-        if name in ("class", "id", "role") and any(x.lower() in _APART_WORDS for x in _WORD.findall(value)):
+        if name in ("class", "id", "role") and any(map(_names_apart, value.strip("\"'").split())):
             return True
     return False
 
@@ -74,7 +88,15 @@ def _is_apart(tag: str, more: str) -> bool:
 def _parsed(page: str) -> _Element:
     """The page's elements and texts; unclosed elements end where their parents do."""
     root = here = _Element("html", None)
+    opened = Counter(["html"])
     at = 0
+
+    def leave(node: _Element, until: _Element) -> _Element:
+        while node is not until:
+            opened[node.tag] -= 1
+            node = node.parent
+        return until
+
     for token in _TOKEN.finditer(page):
         if token.start() > at:
             here.items.append(page[at:token.start()])
@@ -83,11 +105,11 @@ def _parsed(page: str) -> _Element:
         if not tag:
             continue
         if token["end"]:
-            node = here
-            while node is not None and node.tag != tag:
-                node = node.parent
-            if node is not None and node.parent is not None:
-                here = node.parent
+            if opened[tag] > (tag == "html"):
+                node = here
+                while node.tag != tag:
+                    node = node.parent
+                here = leave(here, node.parent or root)
             continue
         if tag in _VOID:
             here.items.append("\n" if tag != "hr" else _Element(tag, here))
@@ -97,15 +119,16 @@ def _parsed(page: str) -> _Element:
             while node is not None and node.tag not in _BLOCKS:
                 node = node.parent
             if node is not None and node.tag == "p":
-                here = node.parent
+                here = leave(here, node.parent)
         if tag in _ENDS:
             node = here
             while node is not None and node.tag not in _HOLDERS and node.tag not in _ENDS[tag]:
                 node = node.parent
             if node is not None and node.tag in _ENDS[tag]:
-                here = node.parent
+                here = leave(here, node.parent)
         element = _Element(tag, here, _is_apart(tag, token["more"]))
         here.items.append(element)
+        opened[tag] += 1
         here = element
     here.items.append(page[at:])
     return root

@@ -25,3 +25,14 @@ def test_repeated_text_stays_once(spark):
     docs = spark.createDataFrame([(4, passage), (2, passage), (7, "again and so on " * 40)], "doc_id long, text string")
     kept = {r.doc_id: r.text.split() for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
     assert kept == {2: passage.split(), 7: "again and so on".split()}
+
+
+def test_columns_of_any_name_pass_the_language_stage(spark):
+    """Made-up texts with columns named like those that the language model works with."""
+    rows = [(i, text, lang, 7, "kept", "x", True) for i, (text, lang) in enumerate(
+        [("the cat and the dog", "en"), ("el gato y el perro", "es"), ("12 !!", None)] * 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int, lang_pred string, others string, "
+                                 "has_letter boolean")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [r for r in rows if r[1] != "12 !!"]

@@ -294,3 +294,39 @@ def test_main_text_of_pages_that_mark_no_article():
     page = "".join(f"<div><h2>Part {i}</h2>{''.join(f'<p>{x}</p>' for x in part)}</div>" for i, part in enumerate(sections))
     want = [x for i, part in enumerate(sections) for x in (f"Part {i}", *part)]
     assert main_text.main_text(f"<body>{menu}<div>{page}</div>{menu}</body>") == "\n\n".join(want)
+
+
+def test_main_text_keeps_subjects_that_sound_like_page_parts():
+    page = ("<body><article><h1>Title</h1><p>The text begins here.</p><div class='share-price'>Prices rose.</div>"
+            "<p id='search-methods'>How we searched.</p><section class='related-work'>Earlier work.</section>"
+            "<p>A <label>word</label> within.</p><div class='share-buttons'>Share</div><div class='ad'>Buy</div>"
+            "<section class='comments'>Nice!</section></article></body>")
+    assert main_text.main_text(page) == "\n\n".join(
+        ["Title", "The text begins here.", "Prices rose.", "How we searched.", "Earlier work.", "A word within."])
+
+
+def test_edits_equal_a_plain_alignment():
+    rng = random.Random(9)
+    pairs = []
+    for _ in range(150):
+        passage = [rng.randrange(4) for _ in range(rng.randrange(13, 40))]
+        copy = list(passage)
+        for _ in range(rng.randrange(5)):
+            at = rng.randrange(len(copy))
+            copy[at:at + 1] = rng.choice([[], [9], [copy[at], 9]])
+        pairs.append((passage, copy))
+    points = np.array([x for _, copy in pairs for x in (8, 8, 8, *copy, 8, 8, 8)], np.uint32)
+    ends = np.cumsum([len(copy) + 6 for _, copy in pairs])
+    low = ends - [len(copy) + 6 for _, copy in pairs]
+    table = np.zeros((len(pairs), 40), np.uint32)
+    for row, (passage, _) in zip(table, pairs):
+        row[:len(passage)] = passage
+    got = decontamination.edits(points, low, ends, low + 3, table, np.array([len(p) for p, _ in pairs]), 3)
+    for (passage, copy), found in zip(pairs, got.tolist()):
+        last = [0] * (len(copy) + 7)  # the part may begin anywhere
+        for i, point in enumerate(passage, 1):
+            row = [i]
+            for j, other in enumerate([8, 8, 8, *copy, 8, 8, 8], 1):
+                row.append(min(last[j - 1] + (point != other), last[j] + 1, row[-1] + 1))
+            last = row
+        assert found == min(min(last), 4)
