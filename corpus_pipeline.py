@@ -28,7 +28,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     model = fit(docs.select("doc_id", "text", "lang").dropna())
     if not model.languages:
         return docs
-    return predict(docs, model, keep_text=True).filter(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    # The other columns travel in one of their own, where their names cannot meet those of the prediction.
+    rows = docs.select("text", F.struct(*(c for c in docs.columns if c != "text")).alias("others"))
+    known = predict(rows, model, keep_text=True).filter(F.col("lang_pred") != UNDETERMINED)
+    return known.select("text", "others.*").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

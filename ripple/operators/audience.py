@@ -110,7 +110,7 @@ def user_activity(comments: DataFrame, likes: DataFrame, subscriptions: DataFram
 
 
 def audience_segments(comments: DataFrame, likes: DataFrame, subscriptions: DataFrame, k: int = 8,
-                      attempts: int = 12) -> DataFrame:
+                      attempts: int = 5) -> DataFrame:
     """Group users into at most ``k`` segments by how they engage: ``user_activity`` and ``segment``.
 
     The four figures are taken as ``ln(1 + x)`` and scaled to mean 0 and deviation 1.  Users with the same figures are one
@@ -128,12 +128,14 @@ def audience_segments(comments: DataFrame, likes: DataFrame, subscriptions: Data
 
     named = points.select("*", *(scaled(i).alias(f"_{c}") for i, c in enumerate(SEGMENT_FEATURES)))
     points = VectorAssembler(inputCols=[f"_{c}" for c in SEGMENT_FEATURES], outputCol="features").transform(named)
-    points = points.select(*SEGMENT_FEATURES, "users", "features").persist()
+    # Distinct figures are few; each round of each start passes over them.
+    points = points.select(*SEGMENT_FEATURES, "users", "features").coalesce(
+        users.sparkSession.sparkContext.defaultParallelism).persist()
     if points.isEmpty():
         return users.withColumn("segment", F.lit(None).cast("int"))
 
     def fitted(seed: int) -> KMeansModel:
-        return KMeans(k=k, weightCol="users", seed=seed, maxIter=100, tol=1e-6).fit(points)
+        return KMeans(k=k, weightCol="users", seed=seed, maxIter=40, tol=1e-4).fit(points)
 
     best = min(map(fitted, range(attempts)), key=lambda model: model.summary.trainingCost)
     placed = stored(best.transform(points).drop("features"), "activity-segments")
