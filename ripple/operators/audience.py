@@ -40,10 +40,11 @@ def channel_audience_overlap(comments: DataFrame, videos: DataFrame, least: int
     members = stored(channel_commenters(comments, videos), "channel-commenters")
     sizes = members.groupBy("channelId").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") >= least)
     busy = members.groupBy("user").agg(F.count(F.lit(1)).alias("channels")).filter("channels > 1")
+    # Users of one channel only are never shared and take no place in the order.
+    ranked = stored(members.join(busy, "user").join(sizes, "channelId"), "shared-commenters")
     order = Window.partitionBy("channelId").orderBy(F.desc("channels"), F.desc("user"))
-    # ``after`` counts those that follow in the order; users of one channel are never shared and stand nowhere.
-    ranked = members.join(busy, "user").join(sizes, "channelId").withColumn("after", F.row_number().over(order) - 1)
-    rare = stored(ranked.filter(F.col("after") >= least - 1).select("channelId", "user", "size", "after"), "rare-commenters")
+    busiest = ranked.withColumn("place", F.row_number().over(order)).filter(F.col("place") < least)
+    rare = stored(ranked.join(busiest.select("channelId", "user"), ["channelId", "user"], "left_anti"), "rare-commenters")
     a, b = (rare.select("user", *(F.col(c).alias(f"{c}_{side}") for c in ("channelId", "size"))) for side in "ab")
     met = a.join(b, "user").filter("channelId_a < channelId_b").drop("user").distinct()
     smaller = F.col("size_a") <= F.col("size_b")
