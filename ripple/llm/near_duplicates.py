@@ -94,9 +94,9 @@ def _runs_of_minhashes(size: int):
 def _compared(size: int, percent: int):
     """Check pairs on their whole sets: they are linked if they share at least ``percent`` per cent of their union.
 
-    Also gives ``rare``: the shingles of ``src`` of which any partner in such a link must have one, when shingles that
-    ``dst`` lacks are ordered before those it has (the prefix of a similarity join).  ``outside`` counts the former,
-    ``gaps`` marks which shingles of ``dst`` are missing in ``src``, folded into 1,024 bits.
+    Also gives what further comparisons need: ``outside``, the shingles of ``src`` that ``dst`` lacks, and ``inside``,
+    as many of the others as ``_needed`` asks for beyond those.  ``gaps`` marks which shingles of ``dst`` are missing in
+    ``src``, folded into 1,024 bits.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,26 +105,45 @@ def _compared(size: int, percent: int):
             for name in ("text", "other_text"):
                 hashed, text = _distinct(*shingles(part.column(name), size))
                 sets.append(np.split(hashed, np.searchsorted(text, np.arange(1, part.num_rows))))
-            linked, rare = [], []
+            linked, inside = [], []
             for left, right in zip(*sets, strict=True):
                 common = np.isin(left, right, assume_unique=True)
                 both = int(common.sum())
-                outside.append(len(left) - both)
+                outside.append(left[~common])
                 missing = np.zeros(1024, bool)
                 missing[np.setdiff1d(right, left, assume_unique=True) & np.uint64(1023)] = True
                 gaps.append(np.packbits(missing).view(np.int64))
                 linked.append(100 * both >= percent * (len(left) + len(right) - both))
-                rare.append(np.concatenate([left[~common], left[common]])[:len(left) * (100 - percent) // 100 + 1])
+                inside.append(left[common][:max(0, len(left) * (100 - percent) // 100 + 1 - len(outside[-1]))])
             yield pa.RecordBatch.from_pydict({
                 "src": part.column("src"), "dst": part.column("dst"), "linked": pa.array(linked, pa.bool_()),
                 "n": pa.array([len(x) for x in sets[0]], pa.int64()),
-                "hub_n": pa.array([len(x) for x in sets[1]], pa.int64()), "outside": pa.array(outside, pa.int64()),
-                "gaps": pa.array(gaps, pa.list_(pa.int64())),
-                "rare": pa.array([x.view(np.int64) for x in rare], pa.list_(pa.int64()))})
+                "hub_n": pa.array([len(x) for x in sets[1]], pa.int64()), "gaps": pa.array(gaps, pa.list_(pa.int64())),
+                "outside": pa.array([x.view(np.int64) for x in outside], pa.list_(pa.int64())),
+                "inside": pa.array([x.view(np.int64) for x in inside], pa.list_(pa.int64()))})
 
     return compare
 
 
+def _needed(stars: DataFrame, percent: int) -> DataFrame:
+    """Replace ``outside`` and ``inside`` by rows ``at, shingle``: of these, any partner in a link must have one.
+
+    This is the prefix of a similarity join: the first shingles of each set in an order that holds for the whole star.
+    Shingles that the hub lacks come before those it has, and the ones that fewest documents of the star have come first,
+    so that a passage which many of them share does not bring them all together.  ``outside`` becomes a count.
+    """
+    lacking = stars.select("src", "dst", F.explode("outside").alias("shingle"))
+    often = lacking.groupBy("dst", "shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
+    ordered = (lacking.join(often, ["dst", "shingle"], "left").groupBy("src", "dst")
+               .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("holders", F.lit(1)).alias("holders"), "shingle")))
+                    .getField("shingle").alias("ordered")))
+    first = F.slice(F.concat(F.coalesce("ordered", "outside"), "inside"), 1,
+                    F.expr(f"int(n * {100 - percent} div 100 + 1)"))
+    kept = [x for x in stars.columns if x not in ("outside", "inside")]
+    return (stars.join(ordered, ["src", "dst"], "left")
+            .select(*kept, F.size("outside").alias("outside"), F.posexplode(first).alias("at", "shingle")))
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by chains of near-duplicates.
 
@@ -160,20 +179,19 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         both = (pairs.join(crowd, "src")
                 .join(crowd.select(F.col("src").alias("dst"), F.col("text").alias("other_text")), "dst"))
         return stored(both.select("src", "dst", "text", "other_text").mapInArrow(
-            _compared(size, percent), "src long, dst long, linked boolean, n long, hub_n long, outside long, "
-            "gaps array<long>, rare array<long>"), name)
+            _compared(size, percent), "src long, dst long, linked boolean, n long, hub_n long, gaps array<long>, "
+            "outside array<long>, inside array<long>"), name)
 
     stars = compared(members.join(hubs, "key").filter("src != dst").select("src", "dst").distinct(), "stars")
     star_links = stars.filter("linked").select("src", "dst")
     groups = stored(connected_components(star_links), "star-groups")
     placed = (stars.join(groups.withColumnsRenamed({"id": "src", "component": "part"}), "src", "left")
               .join(groups.withColumnsRenamed({"id": "dst", "component": "hub_part"}), "dst", "left")
-              .select("src", "dst", "n", "hub_n", "outside", "gaps", "rare", F.coalesce("part", "src").alias("part"),
+              .select("src", "dst", "n", "hub_n", "outside", "inside", "gaps", F.coalesce("part", "src").alias("part"),
                       F.coalesce("hub_part", "dst").alias("hub_part")))
     # Documents of a star outside the hub's group still have to be told apart from all others of the star.
     apart = placed.groupBy("dst").agg(F.max(F.col("part") != F.col("hub_part")).alias("open")).filter("open")
-    spots = stored(placed.join(apart, "dst").select("src", "dst", "n", "hub_n", "outside", "gaps", "part", "hub_part",
-                                                    F.posexplode("rare").alias("at", "shingle")), "rare-shingles")
+    spots = stored(_needed(stored(placed.join(apart, "dst").drop("open"), "open-stars"), percent), "rare-shingles")
     outside = spots.filter("part != hub_part").alias("a")
     # Shingles of the hub that one of the two lacks, at least; they can have no more than the others in common.  Two
     # documents that also share a shingle which the hub lacks meet there as well.

@@ -73,6 +73,15 @@ def test_near_duplicates(documents, texts, nothing, size, percent):
     assert near_duplicates.near_duplicates(nothing, size, percent).count() == 0
 
 
+def test_shingles_that_few_share_are_compared_first(spark):
+    """In one star all documents share shingle 1, which the hub lacks, and shingle 50, which it has."""
+    stars = spark.createDataFrame([(i, 0, 10, [1, 100 + i], [50]) for i in range(1, 6)] + [(7, 9, 10, [], [50, 51])],
+                                  "src long, dst long, n long, outside array<long>, inside array<long>")
+    got = sorted(map(tuple, near_duplicates._needed(stars, 80).select("src", "dst", "n", "outside", "at", "shingle").collect()))
+    assert got == [row for i in range(1, 6) for row in ((i, 0, 10, 2, 0, 100 + i), (i, 0, 10, 2, 1, 1), (i, 0, 10, 2, 2, 50))] \
+        + [(7, 9, 10, 0, 0, 50), (7, 9, 10, 0, 1, 51)]
+
+
 def test_repeated_passages(documents, texts, nothing):
     window = 35
     found = [WORD.findall(x or "") for x in texts]
