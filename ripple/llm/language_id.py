@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +21,8 @@ BUCKETS = 1 << 16
 #: Expected number of labelled documents that the model is fitted on, whatever the size of the table.
 TRAINING_DOCUMENTS = 20_000
 UNDETERMINED = "und"
+#: How much likelier a text must be with equal chances for all n-grams than in any language to count as in none.
+STRANGE = 1e6
 
 
 class Model(NamedTuple):
@@ -30,9 +33,9 @@ class Model(NamedTuple):
     log_prior: np.ndarray
 
 
-def _buckets(part: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each n-gram length: the bucket at every position, and where each text's n-grams begin and end."""
-    points, offsets = letters(part.column("text"))
+    points, offsets = letters(texts)
     code = np.zeros(len(points), np.uint32)
     for n in range(1, max(LENGTHS) + 1):
         code = (code[:max(0, len(points) - n + 1)] * np.uint32(0x01000193)) ^ (points[n - 1:] * np.uint32(0x9E3779B1))
@@ -48,7 +51,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     texts: dict[str, int] = {}
     for part in slices(batches):
         languages = part.column("lang").to_pylist()
-        for bucket, begins, ends in _buckets(part):
+        for bucket, begins, ends in _buckets(part.column("text")):
             for i, lang in enumerate(languages):
                 total = counts.setdefault(lang, np.zeros(BUCKETS, np.int64))
                 if ends[i] > begins[i]:
@@ -83,11 +86,36 @@ def fit(labelled: DataFrame, seed: int = 7) -> Model:
     return Model(languages, np.log(counts / counts.sum(0)).astype(np.float32), np.log(prior / prior.sum()))
 
 
-def predict(documents: DataFrame, model: Model, keep_text: bool = False) -> DataFrame:
+def _likelihoods(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-likelihood of each text (rows) in each language (columns), and its number of n-grams."""
+    total, n = np.zeros((len(texts), table.shape[1])), np.zeros(len(texts), np.int64)
+    for bucket, begins, ends in _buckets(texts):
+        n += ends - begins
+        for k in range(table.shape[1]):
+            sums = np.concatenate([[0.0], np.cumsum(table[:, k].take(bucket), dtype=np.float64)])
+            total[:, k] += sums[ends] - sums[begins]
+    return total, n
+
+
+def _strange(texts: pa.Array, total: np.ndarray, n: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Texts that equal chances for all n-grams explain better than any language; numbers and signs do not tell."""
+    def unexplained(total: np.ndarray, n: np.ndarray) -> np.ndarray:
+        return total.max(1) + n * np.log(BUCKETS) < -np.log(STRANGE)
+
+    strange = unexplained(total, n)
+    rows = np.flatnonzero(strange)
+    if len(rows):
+        spelled = pc.replace_substring_regex(texts.take(pa.array(rows)), r"[^\p{L}\p{M}]+", " ")
+        strange[rows] = unexplained(*_likelihoods(spelled, table))
+    return strange
+
+
+def predict(documents: DataFrame, model: Model, keep_text: bool = False, reject: bool = False) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to rows with a ``text`` column, which is left out unless ``keep_text``.
 
     Every n-gram of the whole text counts.  ``score`` is the language's posterior probability.  A text that is NULL or
-    has no letter gets ``und`` with score 0, as does every text if the model knows no language.
+    has no letter gets ``und`` with score 0, as does every text if the model knows no language.  With ``reject`` so does
+    a text that is unlikely in all languages, such as one in another script.
     """
     names = [x for x in documents.columns if x not in ("lang_pred", "score")]
     left = [x for x in names if keep_text or x != "text"]
@@ -98,14 +126,13 @@ def predict(documents: DataFrame, model: Model, keep_text: bool = False) -> Data
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, table, prior = shared.value
         for part in slices(batches):
-            total = np.tile(prior, (part.num_rows, 1))
-            for bucket, begins, ends in _buckets(part):
-                for k in range(len(languages)):
-                    sums = np.concatenate([[0.0], np.cumsum(table[:, k].take(bucket), dtype=np.float64)])
-                    total[:, k] += sums[ends] - sums[begins]
+            total, n = _likelihoods(part.column("text"), table)
+            known = part.column("has_letter").to_numpy(zero_copy_only=False)
+            if reject:
+                known = known & ~_strange(part.column("text"), total, n, table)
+            total += prior
             best = total.argmax(1)
             share = 1 / np.exp(np.maximum(total - total.max(1, keepdims=True), -700)).sum(1)
-            known = part.column("has_letter").to_pylist()
             found = [languages[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(x) for x in left), pa.array(found, pa.string()), pa.array(np.where(known, share, 0.0))],

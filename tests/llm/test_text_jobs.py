@@ -144,6 +144,12 @@ def test_language_of_held_out_texts(spark, nothing):
     model = language_id.fit(documents.filter("doc_id < 400"))
     got = language_id.predict(documents.filter("doc_id >= 400"), model).collect()
     assert sum(r.lang == r.lang_pred for r in got) >= 0.99 * len(got) and all(0 <= r.score <= 1 for r in got)
+    strange = ["Это русский текст, который никто не размечал. " * 3, "これは日本語の文章です。誰も分類していません。" * 3,
+               "the thering 4111 1111 1111 1111 and 9f8e7d6c5b4a 0123456789 of the tion", "it", None]
+    strange = spark.createDataFrame(list(enumerate(strange)), "doc_id long, text string")
+    kept = language_id.predict(strange, model, reject=True).filter("lang_pred != 'und'")
+    assert {r.doc_id for r in kept.collect()} == {2, 3}
+    assert language_id.predict(strange, model).filter("lang_pred = 'und'").count() == 1
     odd = spark.createDataFrame([(i, x, "und", 0.5) for i, x in enumerate(ODD)], "doc_id long, text string, lang_pred string, score double")
     found = {r.doc_id: r.lang_pred for r in language_id.predict(odd, model).collect()}
     assert [found[i] == "und" for i in range(len(ODD))] == [not re.search(r"[^\W\d_]", x or "") for x in ODD]
