@@ -21,7 +21,7 @@ from ripple.sources.tables import load
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no recognisable language: NULL, empty, or without any letter.
+    """Drop documents in no recognisable language: NULL, empty, without any letter, or unlike all labelled languages.
 
     The model learns from the documents' own ``lang`` labels; without any, nothing is dropped.
     """
@@ -30,7 +30,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
         return docs
     # The other columns travel in one of their own, where their names cannot meet those of the prediction.
     rows = docs.select("text", F.struct(*(c for c in docs.columns if c != "text")).alias("others"))
-    known = predict(rows, model, keep_text=True).filter(F.col("lang_pred") != UNDETERMINED)
+    known = predict(rows, model, keep_text=True, reject=True).filter(F.col("lang_pred") != UNDETERMINED)
     return known.select("text", "others.*").select(*docs.columns)
 
 
