@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -14,6 +20,13 @@ from ripple.functions.language import tokens
 from ripple.functions.times import utc_date
 from ripple.session import stored
 
+#: Channels whose overlaps are counted together: a task's table has the square of this many numbers.
+CHANNELS_PER_BLOCK = 1024
+#: Blocks of few channels, so that several tasks share the work.
+LEAST_BLOCKS = 8
+PAIRS_AT_ONCE = 1 << 20
+ROWS_AT_ONCE = 50_000
+
 
 def _owners(videos: DataFrame) -> DataFrame:
     """Distinct pairs of ``channelId`` and ``videoId``; a video whose rows name several channels counts for each."""
@@ -26,36 +39,73 @@ def channel_commenters(comments: DataFrame, videos: DataFrame) -> DataFrame:
     return seen.distinct().join(_owners(videos), "videoId").select("channelId", "user").distinct()
 
 
+def _shared_in_blocks(side: int, least: int) -> Callable[[tuple, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count, for two blocks of at most ``side`` channels, the users that each channel of one shares with each of the other.
+
+    Rows have the places ``xs`` and ``ys`` of one user's channels in either block.
+    """
+    def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        x_block, y_block = (k.as_py() for k in key)
+        counts = np.zeros(side * side, np.int64)
+        for batch in batches:
+            xs, ys = batch.column("xs"), batch.column("ys")
+            x, y = (c.flatten().to_numpy(zero_copy_only=False) for c in (xs, ys))
+            row, sizes = pc.list_parent_indices(xs).to_numpy(), pc.list_value_length(ys).to_numpy()
+            times, begins = sizes[row].astype(np.int64), (np.cumsum(sizes) - sizes)[row]
+            ends = np.cumsum(times)
+            cuts = np.searchsorted(ends, np.arange(PAIRS_AT_ONCE, ends[-1], PAIRS_AT_ONCE)) if len(ends) else []
+            for part in np.split(np.arange(len(x)), cuts):
+                n = times[part]
+                at = np.arange(n.sum()) + np.repeat(begins[part] - (np.cumsum(n) - n), n)
+                counts += np.bincount(np.repeat(x[part].astype(np.int64) * side, n) + y[at], minlength=side * side)
+        found = np.flatnonzero(counts >= least)
+        x, y = np.divmod(found, side)
+        if x_block == y_block:
+            found, x, y = (values[x < y] for values in (found, x, y))
+        for at in range(0, len(found), ROWS_AT_ONCE):
+            part = slice(at, at + ROWS_AT_ONCE)
+            n = len(found[part])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(n, x_block, np.int32)), pa.array(x[part].astype(np.int32)),
+                 pa.array(np.full(n, y_block, np.int32)), pa.array(y[part].astype(np.int32)), pa.array(counts[found[part]])],
+                names=["xBlock", "x", "yBlock", "y", "shared"])
+
+    return count
+
+
 def channel_audience_overlap(comments: DataFrame, videos: DataFrame, least: int = 10) -> DataFrame:
     """Pairs of channels that share at least ``least`` commenters.
 
     Returns ``a, b`` (a < b), ``shared``, ``commentersA`` and ``commentersB``.
 
-    Pairing all channels of every commenter would let the busiest ones decide the cost.  Instead each channel's commenters
-    are ordered from the rarest to the busiest and the last ``least - 1`` are left out: two channels with enough in common
-    still meet at one of the others.  Pairs that meet are then counted over all commenters of the smaller channel.
+    Busy commenters make far more pairs of channels than there are results, so pairs are never written or shuffled.  The
+    channels are dealt into blocks, and each user's channels are sent, block by block, to the tasks of two blocks each,
+    which add up all their pairs in one table of fixed size and return those with enough users.
     """
     if least < 1:
         raise ValueError("at least one shared commenter is needed")
     members = stored(channel_commenters(comments, videos), "channel-commenters")
-    sizes = members.groupBy("channelId").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") >= least)
-    busy = members.groupBy("user").agg(F.count(F.lit(1)).alias("channels")).filter("channels > 1")
-    # Users of one channel only are never shared and take no place in the order.
-    ranked = stored(members.join(busy, "user").join(sizes, "channelId"), "shared-commenters")
-    order = Window.partitionBy("channelId").orderBy(F.desc("channels"), F.desc("user"))
-    busiest = ranked.withColumn("place", F.row_number().over(order)).filter(F.col("place") < least)
-    rare = stored(ranked.join(busiest.select("channelId", "user"), ["channelId", "user"], "left_anti"), "rare-commenters")
-    a, b = (rare.select("user", *(F.col(c).alias(f"{c}_{side}") for c in ("channelId", "size"))) for side in "ab")
-    met = a.join(b, "user").filter("channelId_a < channelId_b").drop("user").distinct()
-    smaller = F.col("size_a") <= F.col("size_b")
-    met = met.select("*", F.when(smaller, F.col("channelId_a")).otherwise(F.col("channelId_b")).alias("few"),
-                     F.when(smaller, F.col("channelId_b")).otherwise(F.col("channelId_a")).alias("many"))
-    shared = (met.join(members.select(F.col("channelId").alias("few"), "user"), "few")
-              .join(members.select(F.col("channelId").alias("many"), "user"), ["many", "user"])
-              .groupBy("channelId_a", "channelId_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared")))
-    return shared.filter(F.col("shared") >= least).select(
-        F.col("channelId_a").alias("a"), F.col("channelId_b").alias("b"), "shared",
-        F.col("size_a").alias("commentersA"), F.col("size_b").alias("commentersB"))
+    sizes = stored(members.groupBy("channelId").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") >= least),
+                   "channel-sizes")
+    blocks = max(LEAST_BLOCKS, math.ceil(sizes.count() / CHANNELS_PER_BLOCK))
+    block = F.pmod(F.xxhash64("channelId"), F.lit(blocks)).cast("int")
+    place = F.row_number().over(Window.partitionBy("block").orderBy("channelId")) - 1
+    channels = stored(sizes.withColumn("block", block).withColumn("place", place), "channel-places")
+    side = (channels.agg(F.max("place")).first()[0] or 0) + 1
+    lists = stored(members.join(channels, "channelId").groupBy("user", "block").agg(F.collect_list("place").alias("places")),
+                   "commenter-channels")
+    xs, ys = (lists.select("user", F.col("block").alias(f"{c}Block"), F.col("places").alias(f"{c}s")) for c in "xy")
+    met = xs.join(ys, "user").filter((F.col("xBlock") < F.col("yBlock"))
+                                     | (F.col("xBlock") == F.col("yBlock")) & (F.size("xs") > 1)).drop("user")
+    shared = met.groupBy("xBlock", "yBlock").applyInArrow(
+        _shared_in_blocks(side, least), "xBlock int, x int, yBlock int, y int, shared long")
+    for c in "xy":
+        named = channels.select(F.col("block").alias(f"{c}Block"), F.col("place").alias(c),
+                                F.struct("channelId", "size").alias(f"{c}Channel"))
+        shared = shared.join(named, [f"{c}Block", c])
+    a, b = F.least("xChannel", "yChannel"), F.greatest("xChannel", "yChannel")
+    return shared.select(a["channelId"].alias("a"), b["channelId"].alias("b"), "shared",
+                         a["size"].alias("commentersA"), b["size"].alias("commentersB"))
 
 
 def commenter_retention(comments: DataFrame, videos: DataFrame) -> DataFrame:

@@ -29,6 +29,31 @@ def test_overlap_with_users_who_comment_everywhere(spark):
     assert sorted(map(tuple, audience.channel_audience_overlap(comments, videos, 10).collect())) == want != []
 
 
+def _shuffled_rows(plan) -> int:
+    """Rows that a finished physical plan wrote to its shuffles."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _shuffled_rows(plan.plan())
+    written = plan.metrics().get("shuffleRecordsWritten")
+    children = plan.children()
+    return (written.get().value() if written.isDefined() else 0) + sum(
+        _shuffled_rows(children.apply(i)) for i in range(children.size()))
+
+
+def test_overlap_shuffles_no_pairs(spark, monkeypatch):
+    """Three users who comment everywhere make 19,900 pairs of channels each."""
+    monkeypatch.setattr(audience, "PAIRS_AT_ONCE", 50)
+    monkeypatch.setattr(audience, "ROWS_AT_ONCE", 70)
+    comments = spark.createDataFrame([(f"v{c}", f"busy{u}") for c in range(200) for u in range(3)],
+                                     "videoId string, authorChannelId string")
+    videos = spark.createDataFrame([(f"v{c}", f"c{c:03}") for c in range(200)], "id string, channelId string")
+    pairs = audience.channel_audience_overlap(comments, videos, 3)
+    assert sorted(map(tuple, pairs.collect())) == [(f"c{a:03}", f"c{b:03}", 3, 3, 3) for a in range(200) for b in range(a + 1, 200)]
+    assert _shuffled_rows(pairs._jdf.queryExecution().executedPlan()) < 5000
+
+
 def test_recommendations(spark):
     """Two circles of users with videos of their own; a tenth of their likes is held back."""
     rng = random.Random(8)
