@@ -1,10 +1,12 @@
 """Iterative and approximate jobs against brute-force versions on the same tables."""
 
 import collections
+import re
 
 import numpy as np
 import pytest
 
+from ripple.operators import graph
 from ripple.plans import analytics
 
 
@@ -114,3 +116,12 @@ def test_approx_thread_size_quantiles(spark, request, tables):
     for q, v in ((0.5, got.p50), (0.9, got.p90), (0.99, got.p99)):
         ranks = [i + 1 for i, s in enumerate(sizes) if s == v]
         assert ranks and min(abs(rk - q * t) for rk in ranks) <= 0.01 * t + 1, q
+
+
+def test_pagerank_shuffles_numbers_not_ids(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 2.0), ("c", "b", 1.0), ("d", "a", 1.0)],
+                                  "src string, dst string, weight double")
+    ranks = graph.pagerank(edges, damping=0.1)
+    assert abs(sum(r.rank for r in ranks.collect()) - 1) < 1e-9
+    keys = re.findall(r"hashpartitioning\(\w+#\d+(L?)", ranks._jdf.queryExecution().executedPlan().toString())
+    assert keys and all(keys)
