talking_points: gather comments by video and user before splitting them into words

Symptom: talking_points spilled to disk, as each map task held every distinct video, user and word of its comments.
Evidence: Over 7.28 million comments (6 cores, 4 GB heap) that step barely removed a row: 82.6 million were shuffled, and 1,188 MB spilled.
Fix: Comments are shuffled once, in ranges of video and user with 25,000 for each task; words are counted there, and ranked in equally many parts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 921 -> 613 s, shuffle 5.16 -> 1.45 GB, spill 0.21 -> 0.00 GB, read 0.61 -> 0.89 GB, longest task 46 -> 6 s, peak JVM execution memory of a task 885 -> 201 MB; at 6 GB of input CPU 4224 -> 2504 s, shuffle 30.85 -> 8.80 GB, spill 7.46 -> 0.00 GB, read 4.04 -> 5.55 GB, longest task 57 -> 13 s, peak JVM execution memory of a task 885 -> 738 MB; with hot keys, at 1 GB of input CPU 813 -> 604 s, shuffle 4.77 -> 1.39 GB, spill 0.21 -> 0.00 GB, read 0.59 -> 0.88 GB, longest task 36 -> 8 s, peak JVM execution memory of a task 885 -> 168 MB.

@@ -26,6 +26,8 @@ CHANNELS_PER_BLOCK = 1024
 LEAST_BLOCKS = 8
 PAIRS_AT_ONCE = 1 << 20
 ROWS_AT_ONCE = 50_000
+#: Comments whose words one task counts, which bounds the memory that it needs for them.
+COMMENTS_PER_TASK = 25_000
 
 
 def _owners(videos: DataFrame) -> DataFrame:
@@ -130,15 +132,21 @@ def talking_points(comments: DataFrame, k: int = 10) -> DataFrame:
 
     A word counts once per known commenter of a video (``users``); its score is ``users * ln(V / v)``, with V videos in
     all and v that have the word.  Equal scores are ordered by word.
+
+    Comments are sorted into ranges of videos and users before they are split into words.  A user's comments under a video
+    are then in one task, which drops repeated words itself, and a video's comments are in few tasks, even if it has a large
+    share of them all, so few counts per word are left to add up.
     """
-    videos = comments.agg(F.count_distinct("videoId")).first()[0]
-    said = comments.filter(F.col("authorChannelId") != UNKNOWN_AUTHOR).select(
-        "videoId", "authorChannelId", F.explode(F.array_distinct(tokens("text"))).alias("word")).distinct()
+    videos, rows = comments.agg(F.count_distinct("videoId"), F.count(F.lit(1))).first()
+    tasks = math.ceil(rows / COMMENTS_PER_TASK) or 1
+    user = ["videoId", "authorChannelId"]
+    texts = comments.filter(F.col("authorChannelId") != UNKNOWN_AUTHOR).select(*user, "text").repartitionByRange(tasks, *user)
+    said = texts.select(*user, F.explode(F.array_distinct(tokens("text"))).alias("word")).distinct()
     users = stored(said.groupBy("videoId", "word").agg(F.count(F.lit(1)).alias("users")), "video-words")
     spread = stored(users.groupBy("word").agg(F.count(F.lit(1)).alias("v")), "word-videos")
     scored = users.join(spread, "word").withColumn("score", F.col("users") * F.log(F.lit(float(videos)) / F.col("v")))
     order = Window.partitionBy("videoId").orderBy(F.round("score", 9).desc(), "word")
-    ranked = scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    ranked = scored.repartition(tasks, "videoId").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("videoId", "rank", "word", "users", "score")
 
 

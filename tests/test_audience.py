@@ -54,6 +54,35 @@ def test_overlap_shuffles_no_pairs(spark, monkeypatch):
     assert _shuffled_rows(pairs._jdf.queryExecution().executedPlan()) < 5000
 
 
+def test_talking_points_shuffle_comments_instead_of_their_words(spark, monkeypatch):
+    """Made-up comments of 25 words, some repeated, without text or without ids, dealt over many tasks."""
+    rng = random.Random(3)
+    rows = [(rng.choice(["v0", "v0", "v1", "v2", None]), rng.choice(["a", "b", "c", "d", "e", "f", "unk", None]),
+             " ".join(rng.choice("bcdfghjk") + rng.choice("aeiou") for _ in range(25))) for _ in range(300)]
+    rows += [*rows[:50], ("v3", "a", None), ("v4", "unk", "ba"), ("v1", "a", "")]
+    comments = spark.createDataFrame(rows, "videoId string, authorChannelId string, text string")
+    monkeypatch.setattr(audience, "COMMENTS_PER_TASK", 40)
+    kept = []
+    monkeypatch.setattr(audience, "stored", lambda df, name: kept.append(df) or df)
+    got = audience.talking_points(comments, 7).collect()
+
+    users = defaultdict(set)
+    for video, user, text in rows:
+        for word in (text or "").split() if user not in ("unk", None) else ():
+            users[video, word].add(user)
+    spread = Counter(word for _, word in users)
+    scored = defaultdict(list)
+    for (video, word), who in users.items():
+        scored[video].append((-round(len(who) * math.log(5 / spread[word]), 9), word, len(who)))
+    want = {(video, rank, word, n) for video, words in scored.items() for rank, (_, word, n) in enumerate(sorted(words)[:7], 1)}
+    assert {tuple(r)[:4] for r in got} == want and len(got) == len(want) == 28
+
+    words = kept[0]
+    words.collect()
+    assert _shuffled_rows(words._jdf.queryExecution().executedPlan()) < 1500
+    assert audience.talking_points(comments.limit(0)).collect() == []
+
+
 def test_recommendations(spark):
     """Two circles of users with videos of their own; a tenth of their likes is held back."""
     rng = random.Random(8)
