channel_audience_overlap: drop repeated commenters once, after the join with channels

Symptom: channel_audience_overlap shuffled more than it read.
Evidence: Comments were shuffled to drop repeated pairs of video and user, then by video for the join, and then again to drop repeated pairs of channel and user; over 7.28 million comments the first step removed 15 % of the rows and shuffled 264 MB.
Fix: Comments go straight to the join with the videos' channels; the last step drops all repeats.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 544 -> 485 s, shuffle 1.89 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.51 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 315 -> 281 MB; at 6 GB of input CPU 4003 -> 3947 s, shuffle 28.04 -> 19.02 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.37 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 587 -> 705 MB; with hot keys, at 1 GB of input CPU 488 -> 481 s, shuffle 1.63 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.47 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 314 -> 247 MB.

@@ -38,7 +38,7 @@ def _owners(videos: DataFrame) -> DataFrame:
 def channel_commenters(comments: DataFrame, videos: DataFrame) -> DataFrame:
     """Distinct known commenters of each channel's videos: ``channelId, user``."""
     seen = comments.select("videoId", F.col("authorChannelId").alias("user")).filter(F.col("user") != UNKNOWN_AUTHOR)
-    return seen.distinct().join(_owners(videos), "videoId").select("channelId", "user").distinct()
+    return seen.join(_owners(videos), "videoId").select("channelId", "user").distinct()
 
 
 def _shared_in_blocks(side: int, least: int) -> Callable[[tuple, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -42,6 +42,23 @@ def _shuffled_rows(plan) -> int:
         _shuffled_rows(children.apply(i)) for i in range(children.size()))
 
 
+def test_channel_commenters_shuffle_each_comment_once(spark):
+    seen = [(f"v{v}", f"u{u}") for v in range(20) for u in range(10)]
+    comments = spark.createDataFrame([*seen, ("v0", "u0"), ("v0", "unk"), ("v0", None), (None, "u99"), ("gone", "u98")],
+                                     "videoId string, authorChannelId string")
+    videos = spark.createDataFrame([*((f"v{v}", "a") for v in range(20)), ("v0", "a"), ("v3", "b"), ("v4", None), (None, "c")],
+                                   "id string, channelId string")
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = audience.channel_commenters(comments, videos)
+        found = rows.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert Counter(map(tuple, found)) == Counter((c, f"u{u}") for c in ("a", "b", None) for u in range(10))
+    assert _shuffled_rows(rows._jdf.queryExecution().executedPlan()) < 350
+
+
 def test_overlap_shuffles_no_pairs(spark, monkeypatch):
     """Three users who comment everywhere make 19,900 pairs of channels each."""
     monkeypatch.setattr(audience, "PAIRS_AT_ONCE", 50)
