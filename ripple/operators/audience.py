channel_audience_overlap: send a user's channels in two blocks as one list

Symptom: Most of what channel_audience_overlap shuffles over large tables are users' channels on their way to the tasks that count pairs.
Evidence: Over 7.28 million comments these were 26.2 million rows and 1,042 of 2,393 MB; most rows hold two short lists, and the parts around the numbers take more room than the numbers.
Fix: Each row has one list for both blocks, in which the second block's places follow on the first's.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 544 -> 485 s, shuffle 1.89 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.51 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 315 -> 281 MB; at 6 GB of input CPU 4003 -> 3947 s, shuffle 28.04 -> 19.02 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.37 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 587 -> 705 MB; with hot keys, at 1 GB of input CPU 488 -> 481 s, shuffle 1.63 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.47 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 314 -> 247 MB.

@@ -44,16 +44,17 @@ def channel_commenters(comments: DataFrame, videos: DataFrame) -> DataFrame:
 def _shared_in_blocks(side: int, least: int) -> Callable[[tuple, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Count, for two blocks of at most ``side`` channels, the users that each channel of one shares with each of the other.
 
-    Rows have the places ``xs`` and ``ys`` of one user's channels in either block.
+    Rows have one user's ``places`` in either block, those in the second raised by ``side``.
     """
     def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         x_block, y_block = (k.as_py() for k in key)
         counts = np.zeros(side * side, np.int64)
         for batch in batches:
-            xs, ys = batch.column("xs"), batch.column("ys")
-            x, y = (c.flatten().to_numpy(zero_copy_only=False) for c in (xs, ys))
-            row, sizes = pc.list_parent_indices(xs).to_numpy(), pc.list_value_length(ys).to_numpy()
-            times, begins = sizes[row].astype(np.int64), (np.cumsum(sizes) - sizes)[row]
+            places = batch.column("places")
+            place, row = (c.to_numpy(zero_copy_only=False) for c in (places.flatten(), pc.list_parent_indices(places)))
+            first = place < side
+            x, y, sizes = place[first], place[~first] - side, np.bincount(row[~first], minlength=batch.num_rows)
+            times, begins = sizes[row[first]], (np.cumsum(sizes) - sizes)[row[first]]
             ends = np.cumsum(times)
             cuts = np.searchsorted(ends, np.arange(PAIRS_AT_ONCE, ends[-1], PAIRS_AT_ONCE)) if len(ends) else []
             for part in np.split(np.arange(len(x)), cuts):
@@ -98,7 +99,8 @@ def channel_audience_overlap(comments: DataFrame, videos: DataFrame, least: int
                    "commenter-channels")
     xs, ys = (lists.select("user", F.col("block").alias(f"{c}Block"), F.col("places").alias(f"{c}s")) for c in "xy")
     met = xs.join(ys, "user").filter((F.col("xBlock") < F.col("yBlock"))
-                                     | (F.col("xBlock") == F.col("yBlock")) & (F.size("xs") > 1)).drop("user")
+                                     | (F.col("xBlock") == F.col("yBlock")) & (F.size("xs") > 1)).select(
+        "xBlock", "yBlock", F.concat("xs", F.transform("ys", lambda place: place + side)).alias("places"))
     shared = met.groupBy("xBlock", "yBlock").applyInArrow(
         _shared_in_blocks(side, least), "xBlock int, x int, yBlock int, y int, shared long")
     for c in "xy":

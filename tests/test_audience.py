@@ -29,17 +29,21 @@ def test_overlap_with_users_who_comment_everywhere(spark):
     assert sorted(map(tuple, audience.channel_audience_overlap(comments, videos, 10).collect())) == want != []
 
 
-def _shuffled_rows(plan) -> int:
-    """Rows that a finished physical plan wrote to its shuffles."""
+def _shuffled(plan, metric: str) -> int:
+    """What a finished physical plan wrote to its shuffles."""
     kind = plan.getClass().getSimpleName()
     if kind == "AdaptiveSparkPlanExec":
-        return _shuffled_rows(plan.executedPlan())
+        return _shuffled(plan.executedPlan(), metric)
     if kind.endswith("QueryStageExec"):
-        return _shuffled_rows(plan.plan())
-    written = plan.metrics().get("shuffleRecordsWritten")
+        return _shuffled(plan.plan(), metric)
+    written = plan.metrics().get(metric)
     children = plan.children()
     return (written.get().value() if written.isDefined() else 0) + sum(
-        _shuffled_rows(children.apply(i)) for i in range(children.size()))
+        _shuffled(children.apply(i), metric) for i in range(children.size()))
+
+
+def _shuffled_rows(plan) -> int:
+    return _shuffled(plan, "shuffleRecordsWritten")
 
 
 def test_channel_commenters_shuffle_each_comment_once(spark):
@@ -100,6 +104,19 @@ def test_talking_points_shuffle_comments_instead_of_their_words(spark, monkeypat
     assert audience.talking_points(comments.limit(0)).collect() == []
 
 
+def test_overlap_shuffles_few_bytes_for_users_of_few_channels(spark):
+    rng = random.Random(5)
+    seen = {u: rng.sample(range(60), 5) for u in range(3000)}
+    comments = spark.createDataFrame([(f"v{c}", f"u{u}") for u, some in seen.items() for c in some],
+                                     "videoId string, authorChannelId string")
+    videos = spark.createDataFrame([(f"v{c}", f"c{c:02}") for c in range(60)], "id string, channelId string")
+    pairs = audience.channel_audience_overlap(comments, videos, 10)
+    want = Counter((f"c{a:02}", f"c{b:02}") for some in seen.values() for a in some for b in some if a < b)
+    assert {(r.a, r.b): r.shared for r in pairs.collect()} == {pair: n for pair, n in want.items() if n >= 10}
+    plan = pairs._jdf.queryExecution().executedPlan()
+    assert _shuffled(plan, "shuffleBytesWritten") < 26 * _shuffled_rows(plan)
+
+
 def test_recommendations(spark):
     """Two circles of users with videos of their own; a tenth of their likes is held back."""
     rng = random.Random(8)
